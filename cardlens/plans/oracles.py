@@ -1,0 +1,16 @@
+"""DuckDB SQL that states what a job returns, kept beside the jobs as .sql files.
+
+Each file is named for the job it checks and reads the tables as views of the same
+names (cards, card_drops, drop_manifests).
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+
+
+def oracle_queries() -> dict[str, str]:
+    """Map job name to its SQL text, for every .sql file in this package."""
+    return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
