@@ -160,6 +160,14 @@ def tag_features(prefix: str, array: Column | str, vocabulary: Sequence[str]) ->
     return [(f"{prefix}{v}", has_tag(array, v)) for v in vocabulary]
 
 
+def vocabulary_flag_array(array: Column, vocabulary: Sequence[str]) -> Column:
+    """array<double> with 1.0 where `array` holds the vocabulary word at that slot, else 0.0."""
+    if not vocabulary:
+        return F.array().cast("array<double>")
+    words = F.array(*[F.lit(v) for v in vocabulary])
+    return F.transform(words, lambda w: F.coalesce(F.array_contains(array, w), F.lit(False)).cast("double"))
+
+
 def legality_features(formats: Sequence[str], column: str = "legalities") -> list[tuple[str, Column]]:
     return [(f"legality_{f}", is_exactly(F.col(column).getField(f), "legal")) for f in formats]
 
@@ -257,10 +265,22 @@ class CatalogFeaturesModel(Model, HasOutputCol, DefaultParamsWritable, DefaultPa
 
     # -- scoring -----------------------------------------------------------
     def with_feature_array(self, dataset: DataFrame, name: str = "feature_values") -> DataFrame:
-        """Add the features as an array<double> column, in slot order."""
-        exprs = [e.cast("double") for _, _, _, e in self.named_features()]
+        """Add the features as an array<double> column, in slot order.
+
+        The fixed families are explicit expressions; each vocabulary family is one
+        `transform` over its literal vocabulary, so the generated code stays small
+        however large K is.
+        """
+        g = self.getOrDefault
+        fixed = [e.cast("double") for _, family, _, e in self.named_features()
+                 if family not in ("keyword", "type", "legality")]
+        legal = [e.cast("double") for _, e in legality_features(g(self.formats))]
+        parts = [F.array(*fixed),
+                 vocabulary_flag_array(F.col("keywords"), g(self.keywords)),
+                 vocabulary_flag_array(F.col("__tokens"), g(self.typeTokens)),
+                 F.array(*legal) if legal else F.array().cast("array<double>")]
         tokenised = dataset.withColumn("__tokens", letter_tokens("type_line"))
-        return tokenised.withColumn(name, F.array(*exprs)).drop("__tokens")
+        return tokenised.withColumn(name, F.concat(*parts)).drop("__tokens")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         out = self.getOutputCol()

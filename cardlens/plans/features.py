@@ -54,11 +54,12 @@ def color_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _vocabulary_flags(cards: DataFrame, vocabulary: list[str], array, value: str) -> DataFrame:
-    rows = F.array(*[
-        F.struct(F.lit(v).alias(value), F.lit(i).alias("rank"),
-                 F.coalesce(F.array_contains(array, F.lit(v)), F.lit(False)).alias("present"))
-        for i, v in enumerate(vocabulary)
-    ]) if vocabulary else F.array().cast(f"array<struct<{value}:string,rank:int,present:boolean>>")
+    """One row per card and vocabulary word: the word, its rank and whether the array holds it."""
+    words = F.array(*[F.struct(F.lit(v).alias("w"), F.lit(i).alias("r")) for i, v in enumerate(vocabulary)]) \
+        if vocabulary else F.array().cast("array<struct<w:string,r:int>>")
+    rows = F.transform(words, lambda s: F.struct(
+        s["w"].alias(value), s["r"].alias("rank"),
+        F.coalesce(F.array_contains(array, s["w"]), F.lit(False)).alias("present")))
     return cards.select("id", F.inline(rows))
 
 
