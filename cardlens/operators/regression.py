@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
@@ -31,8 +32,12 @@ class ForestSettings:
 
 
 def forest(settings: ForestSettings = ForestSettings(), label: str = "price") -> RandomForestRegressor:
+    """The regressor.  Caching node ids only changes how deep levels are computed (each
+    level reads a cached node-id column instead of walking every tree again), not
+    the trees that grow."""
     return RandomForestRegressor(labelCol=label, featuresCol="features", predictionCol="prediction",
-                                 numTrees=settings.num_trees, maxDepth=settings.max_depth, seed=settings.seed)
+                                 numTrees=settings.num_trees, maxDepth=settings.max_depth, seed=settings.seed,
+                                 cacheNodeIds=True)
 
 
 def price_pipeline(settings: ForestSettings = ForestSettings(), label: str = "price") -> Pipeline:
@@ -46,15 +51,18 @@ def fit_forest_on_features(features_model: CatalogFeaturesModel, train: DataFram
 
     Used when the constants come from more rows than the forest learns from.
     """
-    assembled = features_model.transform(train.where(F.col(label).isNotNull()))
+    assembled = (features_model.transform(train.where(F.col(label).isNotNull()))
+                 .select(label, "features").persist(StorageLevel.MEMORY_AND_DISK))
     trees = forest(settings, label).fit(assembled)
+    assembled.unpersist()
     return PipelineModel(stages=[features_model, trees])
 
 
 def fit_price_model(train: DataFrame, settings: ForestSettings = ForestSettings(),
                     label: str = "price") -> PipelineModel:
     """Learn the constants and the forest from the same rows (those with a label)."""
-    return price_pipeline(settings, label).fit(train.where(F.col(label).isNotNull()))
+    labelled = train.where(F.col(label).isNotNull())
+    return fit_forest_on_features(CatalogFeatures().fit(labelled), labelled, settings, label)
 
 
 def feature_stage(model: PipelineModel) -> CatalogFeaturesModel:

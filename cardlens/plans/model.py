@@ -41,9 +41,20 @@ class PriceModelRun:
                         F.lit(self.n_test).cast("long").alias("n_test"), "rmse", "r2")
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Spread rows over at least the session's default parallelism.
+
+    The forest's work per tree level runs one task per input partition, so a training
+    table read from few files would leave most cores idle; the narrow training rows
+    are cheap to shuffle once.
+    """
+    target = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(target) if rows.rdd.getNumPartitions() < target else rows
+
+
 def _split_rows(cards: DataFrame) -> DataFrame:
     """Eligible cards with price, split marks, persisted for the passes of the fit."""
-    rows = with_split(with_price(cards).select(*TRAINING_COLUMNS))
+    rows = spread(with_split(with_price(cards).select(*TRAINING_COLUMNS)))
     return rows.persist(StorageLevel.MEMORY_AND_DISK)
 
 
@@ -119,7 +130,7 @@ def fit_and_save_scorer(spark: SparkSession, cards: DataFrame, path: str,
     from cardlens.operators.selection import eligible
 
     priced = with_price(eligible(cards)).select(*TRAINING_COLUMNS).where(F.col("price").isNotNull())
-    priced = priced.persist(StorageLevel.MEMORY_AND_DISK)
+    priced = spread(priced).persist(StorageLevel.MEMORY_AND_DISK)
     model = fit_price_model(priced, settings)
     model.write().save(path)
     priced.unpersist()
