@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardlens.session import shared_root
 from cardlens.settings import MAX_VOCABULARY
 
 # Frequency order: most frequent first, then value ascending by code point.
@@ -51,6 +52,7 @@ def with_global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank")
     before it.  Only one small row per partition is combined in a single place.  The
     order must be total (no ties) for ranks to be repeatable.
     """
+    shared_root(df.sparkSession)
     ordered = df.orderBy(*order).checkpoint(eager=True)
     pos = (ordered.withColumn("__pid", F.spark_partition_id())
                   .withColumn("__local", F.monotonically_increasing_id()
