@@ -38,14 +38,18 @@ def eligible_condition(price_present: Column | None = None) -> Column:
 
 
 def eligible(df: DataFrame) -> DataFrame:
-    """Keep the rows the price model may learn from (see `eligible_condition`)."""
-    return df.where(F.coalesce(eligible_condition(), F.lit(False)))
+    """Keep the rows the price model may learn from (see `eligible_condition`).
+
+    A condition that is null drops the row like false, and the plain conjunction
+    reaches the Parquet scan as pushed filters.
+    """
+    return df.where(eligible_condition())
 
 
 def unpriced_eligible(df: DataFrame) -> DataFrame:
     """Rows meeting every training condition except a usable eur price."""
     no_price = parse_number(F.col("prices.eur")).isNull()
-    return df.where(F.coalesce(eligible_condition(no_price), F.lit(False)))
+    return df.where(eligible_condition(no_price))
 
 
 def with_price(df: DataFrame, source: str = "prices.eur", name: str = "price") -> DataFrame:
@@ -60,7 +64,7 @@ def training_rows(df: DataFrame) -> DataFrame:
 
 def creature_rows(df: DataFrame, columns: Sequence[str] = EXPLORATION_COLUMNS) -> DataFrame:
     """Rows whose type line mentions 'creature' in any letter case; null type lines drop."""
-    return df.where(F.coalesce(contains_ignore_case("type_line", "creature"), F.lit(False))).select(*columns)
+    return df.where(contains_ignore_case("type_line", "creature")).select(*columns)
 
 
 def flatten_struct(df: DataFrame, struct_col: str, keep: Sequence[str] = ()) -> DataFrame:
