@@ -102,3 +102,14 @@ def test_scores_do_not_depend_on_partitioning(run):
     a = {r["id"]: r["prediction"] for r in run.model.transform(run.scored.drop("prediction").repartition(5)).collect()}
     b = {r["id"]: r["prediction"] for r in run.scored.collect()}
     assert a == b
+
+
+def test_error_by_band_covers_every_held_out_row(run):
+    from cardlens.plans.pricing import error_by_band
+
+    bands = error_by_band(run.scored).collect()
+    assert sum(r["rows"] for r in bands) == run.n_test
+    for r in bands:
+        inside = run.scored.where(f"price >= {r['lower']}" + (f" and price < {r['upper']}" if r["upper"] else ""))
+        assert inside.count() == r["rows"]
+        assert r["rmse"] >= 0

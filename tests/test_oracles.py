@@ -9,7 +9,7 @@ import pytest
 from cardlens.plans.oracles import oracle_queries
 from tests.compare import assert_same
 
-_MODULES = ["exploration", "vocabulary", "features", "evaluation", "drops"]
+_MODULES = ["exploration", "vocabulary", "features", "evaluation", "drops", "pricing"]
 
 
 def _job(name: str):
