@@ -9,12 +9,12 @@ import pytest
 from cardlens.plans.oracles import oracle_queries
 from tests.compare import assert_same
 
-_MODULES = ["exploration", "vocabulary", "features", "evaluation", "drops", "pricing"]
+_MODULES = ["exploration", "vocabulary", "features", "evaluation", "drops", "pricing", "cardlens.streaming.jobs"]
 
 
 def _job(name: str):
     for m in _MODULES:
-        mod = importlib.import_module(f"cardlens.plans.{m}")
+        mod = importlib.import_module(m if "." in m else f"cardlens.plans.{m}")
         if hasattr(mod, name):
             return getattr(mod, name)
     raise LookupError(name)
