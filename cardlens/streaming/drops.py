@@ -169,16 +169,23 @@ def daily_prices_batch(root: str) -> Callable[[SparkSession, DataFrame, int], No
 
 
 def catalog_merge_batch(root: str, initial: DataFrame) -> Callable[[SparkSession, DataFrame, int], None]:
-    """Upsert each batch's records into the catalog, starting from `initial`.
+    """Upsert each batch's records into the catalog, starting from `initial`, and set its bad
+    lines aside.
 
-    Each batch writes a new catalog version from the previous one, so a batch that runs
-    again rebuilds the same version; a late download never beats a newer version.
+    Each batch writes a new catalog version (`<root>/catalog`) from the previous one and
+    its bad lines (`<root>/quarantine`), both under its batch id, so a batch that runs
+    again rebuilds the same versions; a late download never beats a newer version.
     """
+    catalog_root, quarantine_root = f"{root}/catalog", f"{root}/quarantine"
+
     def per_batch(spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
-        previous = versioned.latest_version(spark, root, before=batch_id)
+        batch = batch.persist()
+        previous = versioned.latest_version(spark, catalog_root, before=batch_id)
         current = initial if previous is None else previous
+        versioned.write_version(quarantine_of(batch), quarantine_root, batch_id)
         merged = merge_records(current, records_of(batch), keep_line_no=True)
-        versioned.write_version(merged, root, batch_id)
+        versioned.write_version(merged, catalog_root, batch_id)
+        batch.unpersist()
 
     return per_batch
 

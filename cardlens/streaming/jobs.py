@@ -65,7 +65,7 @@ def daily_prices_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 
 def merged_catalog_table(spark: SparkSession, paths: StreamPaths, initial: DataFrame) -> DataFrame:
-    out = versioned.latest_version(spark, paths.output)
+    out = versioned.latest_version(spark, f"{paths.output}/catalog")
     if out is None:
         return merge_records(initial, initial.limit(0).select(
             *CARD_COLUMNS, F.lit(None).cast("long").alias("drop_id"),
@@ -73,6 +73,15 @@ def merged_catalog_table(spark: SparkSession, paths: StreamPaths, initial: DataF
     return out.select(*CARD_COLUMNS, *VERSION_COLUMNS)
 
 
+def merge_quarantine_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Bad lines set aside while merging, from every batch."""
+    out = versioned.all_versions(spark, f"{paths.output}/quarantine")
+    if out is None:
+        return spark.createDataFrame([], "drop_id bigint, line_no bigint, fetched_at timestamp, line string, "
+                                         "reason string")
+    return out.select("drop_id", "line_no", "fetched_at", "line", "reason")
+
+
 # -- jobs ------------------------------------------------------------------------
 
 def stream_catalog_load(spark: SparkSession, folder: str) -> DataFrame:

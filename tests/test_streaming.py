@@ -96,6 +96,10 @@ def test_stream_merge_equals_batch_merge(spark, split_sf):
     got = jobs.merged_catalog_table(spark, paths, cards).select(*key)
     want = batch.drop_merge(spark, folder).select(*key)
     assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
+    qkey = ["drop_id", "line_no", "reason"]
+    bad = jobs.merge_quarantine_table(spark, paths).select(*qkey)
+    assert Counter(tuple(r) for r in bad.collect()) == Counter(
+        tuple(r) for r in batch.drop_quarantine(spark, folder).select(*qkey).collect())
 
 
 def test_stream_counts_equal_batch_counts(spark, split_sf):
