@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardlens.operators.joins import lookup_join
 from cardlens.session import shared_root
 from cardlens.settings import MAX_VOCABULARY
 
@@ -110,11 +111,11 @@ def with_rank_within(df: DataFrame, group: str, order: Sequence[Column], name: s
     """Add the 0-based position of each row inside its group, computed in parallel.
 
     One global rank over (group, order) is taken, then each group's first rank is
-    subtracted; the table of first ranks has one row per group.
+    subtracted; the table of first ranks has one row per group.  Group values must
+    not be null.
     """
-    ranked = with_global_rank(df, [F.col(group).asc_nulls_first(), *order], "__r")
+    ranked = with_global_rank(df, [F.col(group).asc(), *order], "__r")
     starts = ranked.groupBy(group).agg(F.min("__r").alias("__start"))
-    return (ranked.join(starts, ranked[group].eqNullSafe(starts[group]), "inner")
-                  .drop(starts[group])
+    return (lookup_join(ranked, starts, [group])
                   .withColumn(name, (F.col("__r") - F.col("__start")).cast("int"))
                   .drop("__r", "__start"))

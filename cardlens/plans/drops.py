@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardlens.operators.catalog_merge import merge_records
+from cardlens.operators.joins import lookup_join
 from cardlens.operators.profiling import missing_summary
 from cardlens.operators.selection import eligible, flatten_struct
 from cardlens.plans.model import train_price_model
@@ -143,9 +144,9 @@ def drop_replay(spark: SparkSession, folder: str) -> DataFrame:
     steps = drops.select("drop_id", F.row_number().over(
         Window.orderBy("fetched_at", "drop_id")).cast("int").alias("step"))
 
-    per_id_step = (records.groupBy("id", "drop_id")
-                          .agg(F.max_by(F.col("prices.eur").isNotNull(), F.col("line_no")).alias("eur"))
-                          .join(steps, "drop_id"))
+    per_id_step = lookup_join(
+        records.groupBy("id", "drop_id").agg(F.max_by(F.col("prices.eur").isNotNull(), F.col("line_no")).alias("eur")),
+        steps, ["drop_id"])
     base = cards.select("id", F.col("prices.eur").isNotNull().alias("__base_eur"))
     history = per_id_step.join(base, "id", "left")
     w = Window.partitionBy("id").orderBy("step")

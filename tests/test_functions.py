@@ -109,3 +109,17 @@ def test_global_rank_over_many_partitions(spark):
     expected = sorted(rows, key=lambda r: (-r[1], r[0]))
     assert [v for _, v in got] == [v for v, _ in expected]
     assert [r for r, _ in got] == list(range(500))
+
+
+@pytest.mark.parametrize("limit", [10, 1])
+def test_lookup_join_broadcast_and_salted_paths_agree(spark, limit):
+    from cardlens.operators.joins import lookup_join
+
+    # One key holds most rows of the large side.
+    large = spark.createDataFrame([("hot" if i % 10 else f"k{i % 7}", i) for i in range(300)], "k string, v long")
+    small = spark.createDataFrame([("hot", 1.5), ("k0", 2.5), ("k3", 3.5)], "k string, w double")
+    for how in ("inner", "left"):
+        got = sorted(tuple(r) for r in lookup_join(large, small, ["k"], how, max_broadcast_rows=limit)
+                     .select("k", "v", "w").collect())
+        want = sorted(tuple(r) for r in large.join(small, "k", how).select("k", "v", "w").collect())
+        assert got == want
