@@ -97,9 +97,12 @@ def drop_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _downloads(lines: DataFrame) -> DataFrame:
-    """One row per download: drop_id, fetched_at and its distinct line count."""
-    return (dedupe_lines(lines).groupBy("drop_id")
-            .agg(F.min("fetched_at").alias("fetched_at"), F.count(F.lit(1)).alias("lines")))
+    """One row per download: drop_id, fetched_at and its distinct line count.
+
+    Only line numbers are counted, so the line text is never read or shuffled.
+    """
+    return lines.groupBy("drop_id").agg(F.min("fetched_at").alias("fetched_at"),
+                                        F.count_distinct("line_no").alias("lines"))
 
 
 def late_drop_report(spark: SparkSession, folder: str) -> DataFrame:
