@@ -161,11 +161,20 @@ def tag_features(prefix: str, array: Column | str, vocabulary: Sequence[str]) ->
 
 
 def vocabulary_flag_array(array: Column, vocabulary: Sequence[str]) -> Column:
-    """array<double> with 1.0 where `array` holds the vocabulary word at that slot, else 0.0."""
+    """array<double> with 1.0 where `array` holds the vocabulary word at that slot, else 0.0.
+
+    The array expression is bound once per row (as the only element of an outer
+    `transform`), so an expensive one, such as tokenising text, is not evaluated
+    again for every vocabulary word.
+    """
     if not vocabulary:
         return F.array().cast("array<double>")
     words = F.array(*[F.lit(v) for v in vocabulary])
-    return F.transform(words, lambda w: F.coalesce(F.array_contains(array, w), F.lit(False)).cast("double"))
+
+    def flags(values: Column) -> Column:
+        return F.transform(words, lambda w: F.coalesce(F.array_contains(values, w), F.lit(False)).cast("double"))
+
+    return F.element_at(F.transform(F.array(array), flags), 1)
 
 
 def legality_features(formats: Sequence[str], column: str = "legalities") -> list[tuple[str, Column]]:

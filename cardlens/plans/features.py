@@ -57,9 +57,13 @@ def _vocabulary_flags(cards: DataFrame, vocabulary: list[str], array, value: str
     """One row per card and vocabulary word: the word, its rank and whether the array holds it."""
     words = F.array(*[F.struct(F.lit(v).alias("w"), F.lit(i).alias("r")) for i, v in enumerate(vocabulary)]) \
         if vocabulary else F.array().cast("array<struct<w:string,r:int>>")
-    rows = F.transform(words, lambda s: F.struct(
-        s["w"].alias(value), s["r"].alias("rank"),
-        F.coalesce(F.array_contains(array, s["w"]), F.lit(False)).alias("present")))
+    def flags(values):
+        return F.transform(words, lambda s: F.struct(
+            s["w"].alias(value), s["r"].alias("rank"),
+            F.coalesce(F.array_contains(values, s["w"]), F.lit(False)).alias("present")))
+
+    # The array is bound once per row, so tokenising is not repeated for every word.
+    rows = F.element_at(F.transform(F.array(array), flags), 1)
     return cards.select("id", F.inline(rows))
 
 
@@ -74,7 +78,7 @@ def type_flags(spark: SparkSession, folder: str, k: int = TYPE_TOKEN_TOP_K) -> D
     """For each eligible card and top-k type-line token, whether its type line holds it."""
     cards = eligible_cards(spark, folder)
     vocab = [v for v, _ in collect_top_values(element_counts(cards, letter_tokens("type_line")), k)]
-    return _vocabulary_flags(cards.withColumn("__t", letter_tokens("type_line")), vocab, F.col("__t"), "token")
+    return _vocabulary_flags(cards, vocab, letter_tokens("type_line"), "token")
 
 
 def legality_flags(spark: SparkSession, folder: str) -> DataFrame:
