@@ -18,8 +18,8 @@ type        `types_<v>` per learned top-K type-line token
 legality    `legality_<f>` per format of the `legalities` record: exactly 'legal'
 ==========  ===================================================================
 
-`CatalogFeatures` is an Estimator: `fit` learns every constant with one aggregation
-for the means and one shuffle for all vocabularies; the fitted
+`CatalogFeatures` is an Estimator: `fit` learns every constant (means and all
+vocabularies) with one scan and one shuffle; the fitted
 `CatalogFeaturesModel` carries the constants as params, so it saves and loads with
 a `PipelineModel` and scores rows with values it has never seen.
 """
@@ -75,41 +75,47 @@ def learn_means(df: DataFrame) -> DataFrame:
     return column_means(parsed, list(numeric_inputs()))
 
 
-def learn_fills(df: DataFrame) -> dict[str, float]:
-    """The fill constants: cmc mean, and power and toughness means truncated toward zero.
+def learn_constants(df: DataFrame, top_k: Mapping[str, int]) -> tuple[dict[str, float], dict[str, list[tuple[str, int]]]]:
+    """Fill constants and top-k vocabularies from one scan and one shuffle.
 
-    A column without one usable value cannot be filled, and the error names it.
+    Every row is exploded into tagged entries: one per keyword, type token and rarity,
+    and one per numeric column carrying its usable value.  A single grouping by
+    (family, value) then yields the vocabulary counts and, for the numeric entries,
+    the sums and counts of the means.  Partial aggregation collapses the entries of
+    each task before the shuffle, so the extra rows cost nothing there.
     """
-    fills: dict[str, float] = {}
-    for row in learn_means(df).collect():
-        if row["used"] == 0 or row["mean"] is None:
-            raise ValueError(f"column {row['column']!r} has no usable value to fill gaps with")
-        fills[row["column"]] = row["mean"] if row["column"] == "cmc" else float(int(row["mean"]))
-    return fills
+    def tag(family: str):
+        return lambda v: F.struct(F.lit(family).alias("family"), v.alias("value"),
+                                  F.lit(None).cast("double").alias("num"))
 
-
-def vocabulary_families(keywords: str = "keywords", type_line: str = "type_line",
-                        rarity: str = "rarity") -> dict[str, Column]:
-    """Array expressions whose element frequencies give the learned vocabularies."""
-    return {
-        "keyword": F.col(keywords),
-        "type_token": letter_tokens(type_line),
-        "rarity": F.array(F.col(rarity)),
-    }
-
-
-def learn_vocabularies(df: DataFrame, top_k: Mapping[str, int]) -> dict[str, list[tuple[str, int]]]:
-    """Top-k (value, count) lists per family, from one shuffle over all families.
-
-    `top_k` maps a family of `vocabulary_families` to its k (-1 for all values).
-    """
+    empty = F.array().cast("array<string>")
+    cmc = F.col("cmc").cast("double")
+    numeric = {"cmc": F.when(~F.isnan(cmc), cmc), "power": parse_digits(F.col("power")),
+               "toughness": parse_digits(F.col("toughness"))}
     families = {f: e for f, e in vocabulary_families().items() if f in top_k}
-    counts = family_counts(df, families).persist()
+    entries = [F.transform(F.coalesce(e, empty), tag(f)) for f, e in families.items()]
+    entries.append(F.array(*[F.struct(F.lit("mean").alias("family"), F.lit(n).alias("value"),
+                                      v.cast("double").alias("num")) for n, v in numeric.items()]))
+    stats = (df.select(F.inline(F.concat(*entries)))
+               .where(F.col("value").isNotNull())
+               .groupBy("family", "value")
+               .agg(F.count(F.lit(1)).alias("count"), F.sum("num").alias("total"), F.count("num").alias("used"))
+               .persist())
     try:
-        return {f: collect_top_values(counts.where(F.col("family") == f).drop("family"), k)
-                for f, k in top_k.items()}
+        fills: dict[str, float] = {}
+        for row in stats.where(F.col("family") == "mean").collect():
+            if not row["used"]:
+                raise ValueError(f"column {row['value']!r} has no usable value to fill gaps with")
+            mean = row["total"] / row["used"]
+            fills[row["value"]] = mean if row["value"] == "cmc" else float(int(mean))
+        for name in numeric:
+            if name not in fills:
+                raise ValueError(f"column {name!r} has no usable value to fill gaps with")
+        vocab = {f: collect_top_values(stats.where(F.col("family") == f).select("value", "count"), k)
+                 for f, k in top_k.items()}
+        return fills, vocab
     finally:
-        counts.unpersist()
+        stats.unpersist()
 
 
 def struct_fields(df: DataFrame, name: str) -> list[str]:
@@ -206,8 +212,7 @@ class CatalogFeatures(Estimator, _CatalogFeaturesParams, DefaultParamsWritable,
         self._set(**self._input_kwargs)
 
     def _fit(self, dataset: DataFrame) -> "CatalogFeaturesModel":
-        fills = learn_fills(dataset)
-        vocab = learn_vocabularies(dataset, {
+        fills, vocab = learn_constants(dataset, {
             "keyword": self.getOrDefault(self.keywordTopK),
             "type_token": self.getOrDefault(self.typeTokenTopK),
             "rarity": -1,

@@ -113,3 +113,9 @@ def test_error_by_band_covers_every_held_out_row(run):
         inside = run.scored.where(f"price >= {r['lower']}" + (f" and price < {r['upper']}" if r["upper"] else ""))
         assert inside.count() == r["rows"]
         assert r["rmse"] >= 0
+
+
+def test_fit_names_a_column_without_usable_values(spark, cards):
+    rows = feature_jobs.eligible_priced(spark, tables("sf0.01")).limit(20).withColumn("power", F.lit("*"))
+    with pytest.raises(ValueError, match="power"):
+        CatalogFeatures().fit(rows)
