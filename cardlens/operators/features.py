@@ -42,7 +42,7 @@ from pyspark.sql import types as T
 from cardlens.functions.flags import has_none_of, has_tag, is_exactly
 from cardlens.functions.text import letter_tokens, parse_digits
 from cardlens.operators.profiling import column_means
-from cardlens.operators.vocabulary import collect_top_values, family_counts
+from cardlens.operators.vocabulary import collect_top_values
 from cardlens.settings import KEYWORD_TOP_K, MANA_COLORS, TYPE_TOKEN_TOP_K
 
 

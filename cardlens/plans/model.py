@@ -15,12 +15,10 @@ from pyspark.sql import functions as F
 
 from cardlens.operators.features import CatalogFeatures
 from cardlens.operators.regression import (
-    ForestSettings, feature_stage, fit_forest_on_features, fit_price_model, regression_metrics,
-    residual_sample,
+    ForestSettings, fit_forest_on_features, fit_price_model, regression_metrics, residual_sample,
 )
 from cardlens.operators.sampling import with_split
-from cardlens.operators.selection import TRAINING_COLUMNS, unpriced_eligible, with_price
-from cardlens.plans.common import eligible_priced
+from cardlens.operators.selection import TRAINING_COLUMNS, eligible, unpriced_eligible, with_price
 from cardlens.session import fresh_path
 from cardlens.sources.tables import read_cards
 
@@ -80,15 +78,14 @@ def train_price_model(eligible_cards: DataFrame, constants_from: str = "all",
     return PriceModelRun(model, train, scored, train.count(), test.count())
 
 
-def _run(spark: SparkSession, folder: str, constants_from: str = "all") -> PriceModelRun:
-    from cardlens.operators.selection import eligible
-
+def run_price_model(spark: SparkSession, folder: str, constants_from: str = "all") -> PriceModelRun:
+    """Train and score the price model on the eligible cards of `folder`."""
     return train_price_model(eligible(read_cards(spark, folder)), constants_from)
 
 
 def price_model(spark: SparkSession, folder: str) -> DataFrame:
     """Train on the hashed 80% of eligible cards; held-out RMSE and R squared."""
-    run = _run(spark, folder)
+    run = run_price_model(spark, folder)
     run.scored.persist()
     residual_sample(run.scored).show(truncate=False)
     return run.metrics()
@@ -96,12 +93,12 @@ def price_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_model_train_fit(spark: SparkSession, folder: str) -> DataFrame:
     """The price model with every feature constant learned from training rows only."""
-    return _run(spark, folder, constants_from="train").metrics()
+    return run_price_model(spark, folder, constants_from="train").metrics()
 
 
 def forest_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the forest, save the pipeline, and describe the fitted trees."""
-    run = _run(spark, folder)
+    run = run_price_model(spark, folder)
     run.model.write().save(fresh_path(spark, "price-model"))
     trees = run.model.stages[-1]
     depth = max((t.depth for t in trees.trees), default=0)
@@ -116,19 +113,17 @@ def forest_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 def forest_predict(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out rows scored by the forest: id, price, prediction."""
-    return _run(spark, folder).scored.select("id", "price", "prediction")
+    return run_price_model(spark, folder).scored.select("id", "price", "prediction")
 
 
 def forest_residuals(spark: SparkSession, folder: str) -> DataFrame:
     """Twenty held-out cards with price, rounded forest prediction and difference."""
-    return residual_sample(_run(spark, folder).scored)
+    return residual_sample(run_price_model(spark, folder).scored)
 
 
 def fit_and_save_scorer(spark: SparkSession, cards: DataFrame, path: str,
                         settings: ForestSettings = ForestSettings()) -> PipelineModel:
     """Fit constants and forest on every priced eligible card and save the pipeline at `path`."""
-    from cardlens.operators.selection import eligible
-
     priced = with_price(eligible(cards)).select(*TRAINING_COLUMNS).where(F.col("price").isNotNull())
     priced = spread(priced).persist(StorageLevel.MEMORY_AND_DISK)
     model = fit_price_model(priced, settings)
@@ -153,9 +148,3 @@ def price_scoring(spark: SparkSession, folder: str) -> DataFrame:
     score_unpriced(reloaded, cards).write.parquet(out)
     return spark.read.parquet(out)
 
-
-__all__ = [
-    "PriceModelRun", "train_price_model", "price_model", "price_model_train_fit", "forest_fit",
-    "forest_predict", "forest_residuals", "fit_and_save_scorer", "score_unpriced", "price_scoring",
-    "feature_stage", "eligible_priced",
-]

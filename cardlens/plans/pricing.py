@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlens.functions.text import parse_number
-from cardlens.operators.regression import regression_metrics
 from cardlens.operators.vocabulary import collect_top_values, element_counts
 from cardlens.plans.common import eligible_priced
+from cardlens.plans.model import run_price_model
 from cardlens.settings import KEYWORD_TOP_K
 from cardlens.sources.tables import read_cards
 
@@ -77,10 +77,5 @@ def error_by_band(scored: DataFrame, label: str = "price") -> DataFrame:
 
 def forest_error_by_band(spark: SparkSession, folder: str) -> DataFrame:
     """The price forest's held-out error per price band: where it errs, and in which direction."""
-    from cardlens.plans.model import _run
+    return error_by_band(run_price_model(spark, folder).scored)
 
-    return error_by_band(_run(spark, folder).scored)
-
-
-__all__ = ["oracle_price_summary", "keyword_price_lift", "forest_error_by_band", "error_by_band",
-           "regression_metrics"]

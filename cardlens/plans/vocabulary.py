@@ -11,7 +11,6 @@ from cardlens.operators.vocabulary import (
 )
 from cardlens.plans.common import creature_cards, eligible_cards, eligible_priced
 from cardlens.settings import MIN_SUPPORT, TYPE_TOKEN_TOP_K
-from cardlens.sources.schema import LEGALITY_FORMATS
 from cardlens.sources.tables import read_cards
 
 # Relative standard deviation of the distinct-count sketches (2% error at four sigma).
