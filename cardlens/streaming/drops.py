@@ -98,17 +98,22 @@ def drop_counts_batch(root: str) -> Callable[[SparkSession, DataFrame, int], Non
     """Per download: lines, records, bad lines and distinct record ids, kept up to date.
 
     Distinct ids are counted exactly: a batch's (drop_id, id) pairs are checked against
-    the pairs of earlier batches, and only new pairs add to the count.
+    the pairs of earlier batches, and only new pairs add to the count.  The pairs are
+    stored partitioned by download, so a batch reads the history of its own downloads
+    only.  A batch touches few downloads, so their ids are collected to prune.
     """
     counts_root, pairs_root = f"{root}/counts", f"{root}/pairs"
 
     def per_batch(spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         pairs = batch.where(F.col("outcome") == RECORD).select("drop_id", "id").distinct()
+        touched = [r["drop_id"] for r in pairs.select("drop_id").distinct().collect()]
         earlier = versioned.all_versions(spark, pairs_root, before=batch_id)
-        new_pairs = pairs if earlier is None else pairs.join(earlier.select("drop_id", "id"),
-                                                             ["drop_id", "id"], "left_anti")
-        versioned.write_version(new_pairs, pairs_root, batch_id)
+        if earlier is not None:
+            # Pairs are stored by download, so only the downloads in this batch are read.
+            earlier = earlier.where(F.col("drop_id").isin(touched)).select("drop_id", "id")
+            pairs = pairs.join(earlier, ["drop_id", "id"], "left_anti")
+        pairs.write.mode("overwrite").partitionBy("drop_id").parquet(versioned.version_path(pairs_root, batch_id))
         new_ids = spark.read.parquet(versioned.version_path(pairs_root, batch_id)).groupBy("drop_id").agg(
             F.count(F.lit(1)).alias("distinct_ids"))
         delta = (batch.groupBy("drop_id").agg(
