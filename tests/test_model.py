@@ -119,3 +119,13 @@ def test_fit_names_a_column_without_usable_values(spark, cards):
     rows = feature_jobs.eligible_priced(spark, tables("sf0.01")).limit(20).withColumn("power", F.lit("*"))
     with pytest.raises(ValueError, match="power"):
         CatalogFeatures().fit(rows)
+
+
+def test_merged_catalog_model_beats_the_mean(spark):
+    from cardlens.plans.drops import merged_catalog
+
+    merged = train_price_model(eligible(merged_catalog(spark, tables("sf0.01"))), settings=SMALL)
+    mean = merged.train.agg(F.avg("price")).first()[0]
+    baseline = regression_metrics(merged.scored.withColumn("prediction", F.lit(mean))).first()["rmse"]
+    row = merged.metrics().first()
+    assert 0 <= row["rmse"] < baseline and row["r2"] <= 1

@@ -125,3 +125,26 @@ def test_stream_counts_equal_batch_counts(spark, split_sf):
     want = {r["d"]: (r["n"], r["e"]) for r in records.groupBy(day.alias("d")).agg(
         F.count("*").alias("n"), F.count("prices.eur").alias("e")).collect()}
     assert got == want
+
+
+def test_stream_scoring_equals_batch_scoring(spark, split_sf):
+    from pyspark.ml import PipelineModel
+
+    from cardlens.operators.regression import ForestSettings
+    from cardlens.operators.selection import unpriced_eligible
+    from cardlens.plans.model import fit_and_save_scorer
+
+    folder = tables("sf0.01")
+    cards = spark.read.parquet(f"{folder}/cards.parquet")
+    path = os.path.join(tempfile.mkdtemp(prefix="cardlens-scorer-"), "model")
+    fit_and_save_scorer(spark, cards, path, ForestSettings(num_trees=8, max_depth=5, seed=42))
+    model = PipelineModel.load(path)
+
+    paths = _run_in_two_starts(spark, split_sf, lambda lines, p: live.start_scoring(lines, model, p))
+    got = {(r["drop_id"], r["line_no"]): (r["id"], r["prediction"])
+           for r in spark.read.parquet(paths.output).collect()}
+    records = batch.load_drops(spark, folder).records(spark)
+    want = {(r["drop_id"], r["line_no"]): (r["id"], r["prediction"])
+            for r in model.transform(unpriced_eligible(records)).select("drop_id", "line_no", "id", "prediction")
+            .collect()}
+    assert got == want and got
