@@ -129,3 +129,13 @@ def residual_sample(scored: DataFrame, n: int = RESIDUAL_SAMPLE_SIZE, salt: str
         key, "name", F.col(label).alias("price"), rounded.alias("prediction"),
         rounded_cents(F.col(label) - rounded).alias("difference"),
     )
+
+
+def attach_predictions(scored: DataFrame, rows: DataFrame, key: str = "id",
+                       prediction: str = "prediction") -> DataFrame:
+    """Join each scored row's prediction back to its row on a unique key.
+
+    The key must be unique on both sides (a printing id), so the join is one-to-one;
+    joining on a repeated value such as a card name would multiply rows instead.
+    """
+    return rows.join(scored.select(key, prediction), key, "inner")
