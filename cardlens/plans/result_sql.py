@@ -12,6 +12,6 @@ from pathlib import Path
 _FOLDERS = (Path(__file__).parent, Path(__file__).parent.parent / "streaming")
 
 
-def oracle_queries() -> dict[str, str]:
+def result_sql() -> dict[str, str]:
     """Map job name to its SQL text, for every .sql file beside the batch and streaming jobs."""
     return {p.stem: p.read_text() for folder in _FOLDERS for p in sorted(folder.glob("*.sql"))}

@@ -6,7 +6,7 @@ import importlib
 
 import pytest
 
-from cardlens.plans.oracles import oracle_queries
+from cardlens.plans.result_sql import result_sql
 from tests.compare import assert_same
 
 _MODULES = ["exploration", "vocabulary", "features", "evaluation", "drops", "pricing", "cardlens.streaming.jobs"]
@@ -20,10 +20,10 @@ def _job(name: str):
     raise LookupError(name)
 
 
-@pytest.mark.parametrize("name", sorted(oracle_queries()))
+@pytest.mark.parametrize("name", sorted(result_sql()))
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_job_matches_sql(spark, name, which):
     from tests.conftest import tables
 
     folder = tables(which)
-    assert_same(_job(name)(spark, folder), folder, oracle_queries()[name])
+    assert_same(_job(name)(spark, folder), folder, result_sql()[name])
