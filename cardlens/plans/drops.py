@@ -187,4 +187,6 @@ def merged_price_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def merged_price_model(spark: SparkSession, folder: str) -> DataFrame:
     """Retrain and evaluate the price model on the merged catalog."""
     run = train_price_model(eligible(merged_catalog(spark, folder)))
-    return run.metrics()
+    metrics = spark.createDataFrame(run.metrics().collect(), run.metrics().schema)
+    run.release()
+    return metrics

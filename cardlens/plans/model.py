@@ -32,6 +32,11 @@ class PriceModelRun:
     scored: DataFrame
     n_train: int
     n_test: int
+    cached: DataFrame
+
+    def release(self) -> None:
+        """Drop the cached training rows; later actions recompute them from the tables."""
+        self.cached.unpersist()
 
     def metrics(self) -> DataFrame:
         m = regression_metrics(self.scored)
@@ -75,7 +80,7 @@ def train_price_model(eligible_cards: DataFrame, constants_from: str = "all",
     else:
         raise ValueError("constants_from must be 'all' or 'train'")
     scored = model.transform(test).drop("features")
-    return PriceModelRun(model, train, scored, train.count(), test.count())
+    return PriceModelRun(model, train, scored, train.count(), test.count(), rows)
 
 
 def run_price_model(spark: SparkSession, folder: str, constants_from: str = "all") -> PriceModelRun:
@@ -86,14 +91,18 @@ def run_price_model(spark: SparkSession, folder: str, constants_from: str = "all
 def price_model(spark: SparkSession, folder: str) -> DataFrame:
     """Train on the hashed 80% of eligible cards; held-out RMSE and R squared."""
     run = run_price_model(spark, folder)
-    run.scored.persist()
     residual_sample(run.scored).show(truncate=False)
-    return run.metrics()
+    metrics = spark.createDataFrame(run.metrics().collect(), run.metrics().schema)
+    run.release()
+    return metrics
 
 
 def price_model_train_fit(spark: SparkSession, folder: str) -> DataFrame:
     """The price model with every feature constant learned from training rows only."""
-    return run_price_model(spark, folder, constants_from="train").metrics()
+    run = run_price_model(spark, folder, constants_from="train")
+    metrics = spark.createDataFrame(run.metrics().collect(), run.metrics().schema)
+    run.release()
+    return metrics
 
 
 def forest_fit(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,7 +111,9 @@ def forest_fit(spark: SparkSession, folder: str) -> DataFrame:
     run.model.write().save(fresh_path(spark, "price-model"))
     trees = run.model.stages[-1]
     depth = max((t.depth for t in trees.trees), default=0)
-    labels = run.train.agg(F.min("price").alias("label_min"), F.max("price").alias("label_max"))
+    low, high = run.train.agg(F.min("price"), F.max("price")).first()
+    run.release()
+    labels = spark.createDataFrame([(low, high)], "label_min double, label_max double")
     return labels.select(
         F.lit(trees.getNumTrees).cast("int").alias("num_trees"),
         F.lit(depth).cast("int").alias("max_tree_depth"),
@@ -113,12 +124,16 @@ def forest_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 def forest_predict(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out rows scored by the forest: id, price, prediction."""
-    return run_price_model(spark, folder).scored.select("id", "price", "prediction")
+    run = run_price_model(spark, folder)
+    run.release()
+    return run.scored.select("id", "price", "prediction")
 
 
 def forest_residuals(spark: SparkSession, folder: str) -> DataFrame:
     """Twenty held-out cards with price, rounded forest prediction and difference."""
-    return residual_sample(run_price_model(spark, folder).scored)
+    run = run_price_model(spark, folder)
+    run.release()
+    return residual_sample(run.scored)
 
 
 def fit_and_save_scorer(spark: SparkSession, cards: DataFrame, path: str,

@@ -77,5 +77,7 @@ def error_by_band(scored: DataFrame, label: str = "price") -> DataFrame:
 
 def forest_error_by_band(spark: SparkSession, folder: str) -> DataFrame:
     """The price forest's held-out error per price band: where it errs, and in which direction."""
-    return error_by_band(run_price_model(spark, folder).scored)
+    run = run_price_model(spark, folder)
+    run.release()
+    return error_by_band(run.scored)
 
