@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardlens.operators.joins import MAX_BROADCAST_ROWS
 from cardlens.sources.schema import CARD_COLUMNS
 
 VERSION_COLUMNS = ("last_drop_id", "last_fetched_at")
@@ -47,19 +48,33 @@ def keep_newest(versions: DataFrame) -> DataFrame:
                     .drop("__n"))
 
 
-def merge_records(catalog: DataFrame, records: DataFrame, keep_line_no: bool = False) -> DataFrame:
+def merge_records(catalog: DataFrame, records: DataFrame, keep_line_no: bool = False,
+                  max_broadcast_ids: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Merge download records into catalog rows; the result has the card columns and
     `last_drop_id`, `last_fetched_at` (null for rows that come from the catalog).
 
     `catalog` may be a plain catalog (card columns only) or an earlier merge result.
     With `keep_line_no` the result also keeps `last_line_no`, so that a later merge
     into it breaks ties within one download exactly as a single merge would.
+
+    The records are reduced to one newest version per id first.  When those ids fit a
+    broadcast (checked against `max_broadcast_ids`), only the catalog rows they touch
+    are shuffled and merged; every other row passes through without a shuffle.
+    Otherwise the whole catalog is merged by id in one shuffle.
     """
     if set(VERSION_COLUMNS) <= set(catalog.columns):
         line = F.col("last_line_no") if "last_line_no" in catalog.columns else F.lit(None).cast("long")
         base = catalog.select(*CARD_COLUMNS, *VERSION_COLUMNS, line.alias("__line_no"))
     else:
         base = as_versions(catalog)
-    merged = keep_newest(base.unionByName(records_as_versions(records)))
+    newest = keep_newest(records_as_versions(records))
+    ids = newest.select("id")
+    if ids.limit(max_broadcast_ids + 1).count() <= max_broadcast_ids:
+        ids = F.broadcast(ids)
+        untouched = base.join(ids, "id", "left_anti")
+        touched = keep_newest(base.join(ids, "id", "left_semi").unionByName(newest))
+        merged = untouched.unionByName(touched)
+    else:
+        merged = keep_newest(base.unionByName(newest))
     extra = [F.col("__line_no").alias("last_line_no")] if keep_line_no else []
     return merged.select(*CARD_COLUMNS, *VERSION_COLUMNS, *extra)

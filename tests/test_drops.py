@@ -127,3 +127,13 @@ def test_merge_is_order_independent_and_idempotent(spark):
     a = Counter(tuple(r) for r in once.select(*key).collect())
     assert a == Counter(tuple(r) for r in stepwise.select(*key).collect())
     assert a == Counter(tuple(r) for r in twice.select(*key).collect())
+
+
+def test_merge_paths_agree(spark):
+    folder = tables("odd")
+    cards = spark.read.parquet(f"{folder}/cards.parquet")
+    records = drops.load_drops(spark, folder).records(spark)
+    key = ["id", "last_drop_id", "last_fetched_at", "name"]
+    small = merge_records(cards, records).select(*key)
+    whole = merge_records(cards, records, max_broadcast_ids=0).select(*key)
+    assert Counter(tuple(r) for r in small.collect()) == Counter(tuple(r) for r in whole.collect())
