@@ -12,7 +12,7 @@ from cardlens.plans.common import eligible_cards, eligible_priced
 from cardlens.settings import KEYWORD_TOP_K, TYPE_TOKEN_TOP_K
 
 
-def _fill(spark: SparkSession, cards: DataFrame, column: str) -> float:
+def _fill(cards: DataFrame, column: str) -> float:
     row = feat.learn_means(cards).where(F.col("column") == column).first()
     if row is None or row["used"] == 0:
         raise ValueError(f"column {column!r} has no usable value to fill gaps with")
@@ -22,7 +22,7 @@ def _fill(spark: SparkSession, cards: DataFrame, column: str) -> float:
 def cmc_filled(spark: SparkSession, folder: str) -> DataFrame:
     """Each eligible card's cmc, gaps filled with the mean cmc of eligible cards."""
     cards = eligible_cards(spark, folder)
-    mean = _fill(spark, cards, "cmc")
+    mean = _fill(cards, "cmc")
     (name, expr), = [(n, e) for n, e in feat.numeric_features(mean, 0, 0) if n == "cmc"]
     return cards.select("id", expr.alias("cmc"))
 
@@ -57,6 +57,7 @@ def _vocabulary_flags(cards: DataFrame, vocabulary: list[str], array, value: str
     """One row per card and vocabulary word: the word, its rank and whether the array holds it."""
     words = F.array(*[F.struct(F.lit(v).alias("w"), F.lit(i).alias("r")) for i, v in enumerate(vocabulary)]) \
         if vocabulary else F.array().cast("array<struct<w:string,r:int>>")
+
     def flags(values):
         return F.transform(words, lambda s: F.struct(
             s["w"].alias(value), s["r"].alias("rank"),

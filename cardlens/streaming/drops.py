@@ -8,8 +8,8 @@ counts and the merged catalog.  Stopping and restarting from the checkpoint
 resumes at the first uncommitted batch.
 
 Late downloads are never dropped: no watermark discards rows, so the
-deduplication state keeps one key per distinct line (use a RocksDB state store for
-large streams).
+deduplication state keeps one key per distinct line.  Unless the session names a
+state store, the jobs keep that state in RocksDB rather than in executor memory.
 """
 
 from __future__ import annotations
@@ -43,7 +43,22 @@ def classified_stream(lines: DataFrame) -> DataFrame:
     return classify_lines(lines.dropDuplicates(["drop_id", "line_no"]))
 
 
-def _run(writer, available_now: bool) -> StreamingQuery:
+_STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_disk_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, checkpointed) unless a provider is set.
+
+    The deduplication state grows with the number of distinct lines; the default
+    provider holds it all in executor memory.
+    """
+    if spark.conf.get(_STATE_STORE_KEY, None) is None:
+        spark.conf.set(_STATE_STORE_KEY, _ROCKSDB)
+
+
+def _run(writer, available_now: bool, spark: SparkSession) -> StreamingQuery:
+    prefer_disk_state(spark)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -58,7 +73,7 @@ def start_catalog_load(lines: DataFrame, paths: StreamPaths, available_now: bool
     writer = (out.writeStream.format("parquet").partitionBy("outcome")
               .option("path", paths.output).option("checkpointLocation", paths.checkpoint)
               .outputMode("append"))
-    return _run(writer, available_now)
+    return _run(writer, available_now, lines.sparkSession)
 
 
 def loaded_records(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -91,7 +106,7 @@ def start_running_counts(lines: DataFrame, paths: StreamPaths,
 
     writer = (classified.writeStream.foreachBatch(handle)
               .option("checkpointLocation", paths.checkpoint).outputMode("append"))
-    return _run(writer, available_now)
+    return _run(writer, available_now, lines.sparkSession)
 
 
 def drop_counts_batch(root: str) -> Callable[[SparkSession, DataFrame, int], None]:
@@ -202,4 +217,4 @@ def start_scoring(lines: DataFrame, model: PipelineModel, paths: StreamPaths,
     scored = model.transform(unpriced_eligible(recs)).select("drop_id", "line_no", "id", "prediction")
     writer = (scored.writeStream.format("parquet").option("path", paths.output)
               .option("checkpointLocation", paths.checkpoint).outputMode("append"))
-    return _run(writer, available_now)
+    return _run(writer, available_now, lines.sparkSession)
