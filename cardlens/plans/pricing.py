@@ -34,6 +34,29 @@ def oracle_price_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# Rank accuracy of the per-card quantile sketches: rank error at most n / accuracy.
+SPREAD_ACCURACY = 10_000
+
+
+def oracle_price_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """Per rules-level card with priced printings: the quartiles of their eur prices and the
+    interquartile range, showing how much the printing (set, language, finish) matters.
+
+    The quartiles come from a mergeable quantile sketch per card, so a card with a
+    large share of all printings is summarised in every task before the shuffle.
+    """
+    cards = read_cards(spark, folder)
+    priced = cards.select("oracle_id", parse_number(F.col("prices.eur")).alias("price")).where(
+        F.col("price").isNotNull())
+    spread = priced.groupBy("oracle_id").agg(
+        F.count(F.lit(1)).alias("priced_printings"),
+        F.percentile_approx("price", [0.25, 0.5, 0.75], SPREAD_ACCURACY).alias("q"))
+    return spread.select(
+        "oracle_id", "priced_printings",
+        F.col("q")[0].alias("q1_eur"), F.col("q")[1].alias("median_eur"), F.col("q")[2].alias("q3_eur"),
+        (F.col("q")[2] - F.col("q")[0]).alias("iqr_eur"))
+
+
 def keyword_price_lift(spark: SparkSession, folder: str, k: int = KEYWORD_TOP_K) -> DataFrame:
     """For each of the k most frequent keywords of eligible cards: how many priced cards have
     it, their mean price, the mean price of the other priced cards, and the difference.

@@ -73,3 +73,26 @@ def test_approx_quantiles_within_rank_error(spark):
         assert r["n"] == n
         ranks = [i + 1 for i, v in enumerate(prices) if v == r["price"]]
         assert any(abs(k - r["p"] * n) <= 0.01 * n + 1 for k in ranks)
+
+
+def test_oracle_price_spread_within_rank_error(spark):
+    from collections import defaultdict
+
+    from cardlens.functions.text import parse_number
+    from cardlens.plans.pricing import oracle_price_spread
+
+    folder = tables("odd")
+    cards = spark.read.parquet(f"{folder}/cards.parquet")
+    prices = defaultdict(list)
+    for r in cards.select("oracle_id", parse_number("prices.eur").alias("p")).where("p is not null").collect():
+        prices[r["oracle_id"]].append(r["p"])
+    rows = oracle_price_spread(spark, folder).collect()
+    assert {r["oracle_id"] for r in rows} == set(prices)
+    for r in rows:
+        values = sorted(prices[r["oracle_id"]])
+        n = len(values)
+        assert r["priced_printings"] == n
+        for p, got in ((0.25, r["q1_eur"]), (0.5, r["median_eur"]), (0.75, r["q3_eur"])):
+            ranks = [i + 1 for i, v in enumerate(values) if v == got]
+            assert any(abs(k - p * n) <= 0.01 * n + 1 for k in ranks)
+        assert r["iqr_eur"] == pytest.approx(r["q3_eur"] - r["q1_eur"])
