@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from cardlens.operators.catalog_merge import merge_records
 from cardlens.operators.joins import lookup_join
+from cardlens.operators.running import with_running
+from cardlens.operators.vocabulary import with_global_rank
 from cardlens.operators.profiling import missing_summary
 from cardlens.operators.selection import eligible, flatten_struct
 from cardlens.plans.model import train_price_model
@@ -108,11 +110,12 @@ def _downloads(lines: DataFrame) -> DataFrame:
 def late_drop_report(spark: SparkSession, folder: str) -> DataFrame:
     """Downloads whose fetch time is earlier than that of some download with a smaller id.
 
-    The window runs over the per-download table, one row per download.
+    The latest fetch time before each download is a running maximum over the
+    per-download table in drop_id order, computed partition by partition.
     """
     drops = _downloads(read_drop_lines(spark, folder))
-    before = Window.orderBy("drop_id").rowsBetween(Window.unboundedPreceding, -1)
-    marked = drops.withColumn("newest_before", F.max("fetched_at").over(before))
+    marked = with_running(drops, [F.col("drop_id")], "fetched_at", "newest_before", how="max",
+                          include_current=False)
     return (marked.where(F.col("newest_before") > F.col("fetched_at"))
                   .select("drop_id", "fetched_at", "newest_before",
                           (F.unix_seconds("newest_before") - F.unix_seconds("fetched_at")).alias("lag_seconds"),
@@ -139,13 +142,13 @@ def drop_replay(spark: SparkSession, folder: str) -> DataFrame:
     id is newer than every earlier version and always replaces it.  The whole replay
     is therefore computed at once: per id, its versions ordered by step show when it
     first appears and how its eur presence changes; per step these are summed and the
-    running totals are taken over the per-download table.
+    running totals are taken partition by partition over the per-download table.
     """
     cards = read_cards(spark, folder)
     records = load_drops(spark, folder).records(spark)
     drops = _downloads(read_drop_lines(spark, folder))
-    steps = drops.select("drop_id", F.row_number().over(
-        Window.orderBy("fetched_at", "drop_id")).cast("int").alias("step"))
+    steps = with_global_rank(drops.select("drop_id", "fetched_at"), [F.col("fetched_at"), F.col("drop_id")], "step") \
+        .select("drop_id", (F.col("step") + 1).alias("step"))
 
     per_id_step = lookup_join(
         records.groupBy("id", "drop_id").agg(F.max_by(F.col("prices.eur").isNotNull(), F.col("line_no")).alias("eur")),
@@ -168,13 +171,14 @@ def drop_replay(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("eur_delta").alias("eur_delta"),
     )
     rows0, eur0 = cards.agg(F.count(F.lit(1)), F.count_if(F.col("prices.eur").isNotNull())).first()
-    running = Window.orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
     table = steps.join(per_step, "step", "left").na.fill(0, ["new_ids", "replaced_ids", "eur_delta"])
+    table = with_running(table, [F.col("step")], "new_ids", "__new_total")
+    table = with_running(table, [F.col("step")], "eur_delta", "__eur_total")
     return table.select(
         "step", "drop_id",
-        (F.lit(rows0) + F.sum("new_ids").over(running)).cast("long").alias("catalog_rows"),
+        (F.lit(rows0) + F.col("__new_total")).cast("long").alias("catalog_rows"),
         F.col("new_ids").cast("long"), F.col("replaced_ids").cast("long"),
-        (F.lit(eur0) + F.sum("eur_delta").over(running)).cast("long").alias("eur_rows"),
+        (F.lit(eur0) + F.col("__eur_total")).cast("long").alias("eur_rows"),
     )
 
 

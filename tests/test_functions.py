@@ -123,3 +123,18 @@ def test_lookup_join_broadcast_and_salted_paths_agree(spark, limit):
                      .select("k", "v", "w").collect())
         want = sorted(tuple(r) for r in large.join(small, "k", how).select("k", "v", "w").collect())
         assert got == want
+
+
+@pytest.mark.parametrize("how,include", [("sum", True), ("sum", False), ("max", True), ("max", False)])
+def test_running_aggregate_over_many_partitions(spark, how, include):
+    from cardlens.operators.running import with_running
+
+    rows = [(i, (i * 7919) % 101 if i % 9 else None) for i in range(300)]
+    df = spark.createDataFrame(rows, "k long, v long").repartition(6)
+    got = {r["k"]: r["out"] for r in with_running(df, [F.col("k")], "v", "out", how, include).collect()}
+    acc = None
+    for k, v in rows:
+        before = acc
+        if v is not None:
+            acc = v if acc is None else (acc + v if how == "sum" else max(acc, v))
+        assert got[k] == (acc if include else before), k
