@@ -80,7 +80,9 @@ def train_price_model(eligible_cards: DataFrame, constants_from: str = "all",
     else:
         raise ValueError("constants_from must be 'all' or 'train'")
     scored = model.transform(test).drop("features")
-    return PriceModelRun(model, train, scored, train.count(), test.count(), rows)
+    n_train, n_test = rows.agg(F.count_if(~F.col("is_test") & F.col("price").isNotNull()),
+                               F.count_if(F.col("is_test") & F.col("price").isNotNull())).first()
+    return PriceModelRun(model, train, scored, n_train, n_test, rows)
 
 
 def run_price_model(spark: SparkSession, folder: str, constants_from: str = "all") -> PriceModelRun:
