@@ -46,3 +46,15 @@ def price_r2(spark: SparkSession, folder: str) -> DataFrame:
 def residual_report(spark: SparkSession, folder: str) -> DataFrame:
     """Twenty held-out cards with price, rounded stand-in prediction and difference."""
     return residual_sample(_stand_in_scores(spark, folder))
+
+
+def name_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per card name among held-out rows: the rows with that name and the pairs a join of
+    the held-out rows to themselves by name would give (rows squared).
+
+    It states how far a name join multiplies rows without emitting the pairs; null
+    names never match and are left out.
+    """
+    _, test = labelled_split(spark, folder)
+    counts = test.where(F.col("name").isNotNull()).groupBy("name").agg(F.count(F.lit(1)).alias("rows"))
+    return counts.select("name", "rows", (F.col("rows") * F.col("rows")).alias("pairs"))
