@@ -1,6 +1,6 @@
 -- catalog_load: what the job of the same name returns, stated in DuckDB SQL.
 WITH lines AS (
-    SELECT drop_id, line_no, any_value(fetched_at) AS fetched_at, any_value(line) AS line
+    SELECT drop_id, line_no, timezone('UTC', any_value(fetched_at)) AS fetched_at, any_value(line) AS line
     FROM card_drops
     GROUP BY drop_id, line_no
 ),

@@ -1,6 +1,6 @@
 -- late_drop_report: what the job of the same name returns, stated in DuckDB SQL.
 WITH lines AS (
-    SELECT DISTINCT drop_id, line_no, fetched_at FROM card_drops
+    SELECT DISTINCT drop_id, line_no, timezone('UTC', fetched_at) AS fetched_at FROM card_drops
 ),
 drops AS (
     SELECT drop_id, min(fetched_at) AS fetched_at, count(*) AS lines FROM lines GROUP BY drop_id
