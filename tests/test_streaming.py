@@ -148,3 +148,21 @@ def test_stream_scoring_equals_batch_scoring(spark, split_sf):
             for r in model.transform(unpriced_eligible(records)).select("drop_id", "line_no", "id", "prediction")
             .collect()}
     assert got == want and got
+
+
+def test_state_store_choice_is_left_to_the_caller(spark):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    hdfs = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    try:
+        spark.conf.set(key, hdfs)
+        live.prefer_disk_state(spark)
+        assert spark.conf.get(key) == hdfs
+        spark.conf.unset(key)
+        live.prefer_disk_state(spark)
+        assert spark.conf.get(key).endswith("RocksDBStateStoreProvider")
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
