@@ -21,3 +21,9 @@ def test_run_shows_rows(spark, capsys):
 
 def test_unknown_job_is_refused(capsys):
     assert main(["run", "no_such_job", "/nowhere"]) == 2
+
+
+def test_run_writes_parquet(spark, tmp_path):
+    out = str(tmp_path / "sizing")
+    assert main(["run", "vocabulary_sizing", tables("sf0.01"), "--out", out]) == 0
+    assert sorted(r["vocabulary"] for r in spark.read.parquet(out).collect()) == ["keywords", "type_words"]
