@@ -101,7 +101,7 @@ def pack(
             by: dict[int, list[tuple]] = {}
             for row in rows:
                 by.setdefault(row[0] % buckets, []).append(row)
-            compress = zstandard.ZstdCompressor(level=1).compress
+            compress = zstandard.ZstdCompressor(level=6).compress
             packed = [compress(pickle.dumps([list(column) for column in zip(*own)])) for own in by.values()]
             return pa.RecordBatch.from_arrays(
                 [pa.array(by, pa.int32()), pa.array(packed, pa.binary())], ["bucket", "packet"])

@@ -23,7 +23,7 @@ from cardlens.llm.tables import read_documents, text_or_empty
 
 #: Bytes of the shortest string that counts as repeated.
 LENGTH = 200
-GRAM = 32
+GRAM = 16
 #: Never a byte of UTF-8, so it stands for "no symbol".
 NONE = 0xFF
 _ENTRIES = np.random.default_rng(7).integers(0, 1 << 63, 256, np.uint64)
