@@ -171,7 +171,7 @@ class Codec:
         """Learn the new words of many texts at once, since each query has a fixed cost."""
         if len(self.known) > KNOWN_WORDS:
             self.forget()
-        new: set[str] = set()
+        new = {""}  # the only word of an empty text
         for text in texts:
             new.update(self.words(text))
         if new := new - self.known.keys():
@@ -234,12 +234,15 @@ def _map_groups(
         coder = codec(content)
         for batch in batches:
             values = batch[column].to_pylist()
-            for rows in groups([size(v) for v in values], LEARN_CHARS) if texts else ():
-                coder.prepare([t for t in values[rows] if t])
-            for rows in groups([size(v) for v in values], GROUP_CHARS):
-                own = batch.slice(rows.start, rows.stop - rows.start).select(kept)
-                new = work(coder, values[rows])
-                yield pa.RecordBatch.from_arrays([*own.columns, *new], [*kept, *(f.name for f in added)])
+            sizes = [size(v) for v in values]
+            for many in groups(sizes, LEARN_CHARS):
+                if texts:
+                    coder.prepare([t for t in values[many] if t])
+                for few in groups(sizes[many], GROUP_CHARS):
+                    rows = slice(many.start + few.start, many.start + few.stop)
+                    own = batch.slice(rows.start, rows.stop - rows.start).select(kept)
+                    new = work(coder, values[rows])
+                    yield pa.RecordBatch.from_arrays([*own.columns, *new], [*kept, *(f.name for f in added)])
 
     return df.mapInArrow(run, T.StructType([*df.select(*kept).schema.fields, *added]))
 
