@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 #: Long texts are cut into parts of so many symbols, with an overlap of a window.
 PART = 1 << 18
 #: Bytes of segment text gathered before a task packs them.
-PACKET_BYTES = 24_000_000
+PACKET_BYTES = 20_000_000
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -101,13 +101,15 @@ def pack(
             by: dict[int, list[tuple]] = {}
             for row in rows:
                 by.setdefault(row[0] % buckets, []).append(row)
+            rows.clear()
+            seen.clear()
             compress = zstandard.ZstdCompressor(level=6).compress
-            packed = [compress(pickle.dumps([list(column) for column in zip(*own)])) for own in by.values()]
+            packed = [compress(pickle.dumps([list(column) for column in zip(*by.pop(bucket))])) for bucket in (names := [*by])]
             return pa.RecordBatch.from_arrays(
-                [pa.array(by, pa.int32()), pa.array(packed, pa.binary())], ["bucket", "packet"])
+                [pa.array(names, pa.int32()), pa.array(packed, pa.binary())], ["bucket", "packet"])
 
-        for batch in batches:
-            for key, rank, text in zip(*(batch[c].to_pylist() for c in ("key", "rank", "text"))):
+        for part in (batch.slice(i, 100) for batch in batches for i in range(0, len(batch), 100)):
+            for key, rank, text in zip(*(part[c].to_pylist() for c in ("key", "rank", "text"))):
                 symbols, piece = read(text or "")
                 for start, windows, lead, anchor in cut(symbols, length, gram):
                     for row in zip(anchor.tolist(), start.tolist(), windows.tolist(), lead.tolist()):
@@ -125,7 +127,7 @@ def pack(
                             rows[at] = (first[0], *low, *first[4:6], 2, own, first[8])
                 if total >= PACKET_BYTES:
                     yield flush()
-                    rows, seen, total = [], {}, 0
+                    total = 0
         if rows:
             yield flush()
 
