@@ -103,8 +103,9 @@ def pack(
                 by.setdefault(row[0] % buckets, []).append(row)
             rows.clear()
             seen.clear()
+            names = [*by]
             compress = zstandard.ZstdCompressor(level=6).compress
-            packed = [compress(pickle.dumps([list(column) for column in zip(*by.pop(bucket))])) for bucket in (names := [*by])]
+            packed = [compress(pickle.dumps([list(column) for column in zip(*by.pop(name))])) for name in names]
             return pa.RecordBatch.from_arrays(
                 [pa.array(names, pa.int32()), pa.array(packed, pa.binary())], ["bucket", "packet"])
 
