@@ -263,7 +263,7 @@ def decode(df: DataFrame, ranks_path: str, ids: str = "token_ids", decoded: str
         bounds = np.concatenate([[0], np.cumsum([len(r or ()) for r in rows])]).astype(np.int64)
         return [pa.array(coder.decode(np.array([i for r in rows for i in r or ()], np.int32), bounds), pa.binary())]
 
-    return _map_groups(df, ranks_path, ids, lambda r: len(r or ()), work, [T.StructField(decoded, T.BinaryType())])
+    return _map_groups(df, ranks_path, ids, lambda r: len(r or ()), work, [T.StructField(decoded, T.BinaryType())], texts=False)
 
 
 def round_trip_digests(df: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:

@@ -89,7 +89,7 @@ def fit(labelled: DataFrame) -> Model | None:
     words = written(words.where(F.col("toxic") + F.col("ordinary") >= LEAST), "toxicity-words")
     marked = (F.col("toxic") >= LEAST) & (F.col("toxic") * sizes[0] > RATIO * (F.col("ordinary") + 0.5) * sizes[1])
     marks = [r[0] for r in words.where(marked).orderBy(F.desc("toxic"), "word").limit(MARKS).collect()]
-    common = [r[0] for r in words.where(F.endswith("word", F.lit(" "))).orderBy(F.desc("ordinary"), "word").limit(COMMON).collect()]
+    common = [r[0] for r in words.where(F.endswith("word", F.lit(" ")) & ~marked).orderBy(F.desc("ordinary"), "word").limit(COMMON).collect()]
     # The most frequent words stand last, where references to them are shortest.
     ordinary = f" {''.join(reversed(common))}".encode()
     toxic = "".join(f" {m}" for m in reversed(marks)).encode() + ordinary
