@@ -32,11 +32,12 @@ def parse_digits(text) -> Column:
 def parse_number(text) -> Column:
     """Decimal text as a double, outer white space ignored; other text is null.
 
-    '', 'N/A', '1,25', 'NaN' and 'Infinity' give null, so a parsed value is always a
+    '', 'N/A', '1,25', 'NaN', 'Infinity' and '1e999' give null, so a parsed value is always a
     finite number.
     """
     t = F.regexp_replace(_col(text), r"\A\s+|\s+\z", "")
-    return F.when(t.rlike(_DECIMAL), t.try_cast("double"))
+    value = t.try_cast("double")
+    return F.when(t.rlike(_DECIMAL) & (F.abs(value) < float("inf")), value)
 
 
 def contains_ignore_case(text, word: str) -> Column:

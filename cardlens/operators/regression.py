@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from cardlens.operators.features import CatalogFeatures, CatalogFeaturesModel
 from cardlens.operators.sampling import sample_by_hash
-from cardlens.settings import MAX_VOCABULARY
 from cardlens.settings import (
     FOREST_DEPTH, FOREST_SEED, FOREST_TREES, RESIDUAL_SAMPLE_SALT, RESIDUAL_SAMPLE_SIZE,
 )
@@ -93,22 +92,14 @@ def regression_metrics(scored: DataFrame, label: str = "price", prediction: str
 def predict_group_mean(rows: DataFrame, train: DataFrame, group: str, label: str = "price") -> DataFrame:
     """Add `prediction`: the training mean of the row's group, else the overall training mean.
 
-    A null group value is a group of its own.  The means (one per category value, checked
-    against MAX_VOCABULARY) and the overall mean go into the plan as literals, so rows
-    are not shuffled by group and a group holding most rows makes no hot task.
+    A null group value is a group of its own.  The means are joined; Spark broadcasts them
+    while they are small, and splits a group that holds most rows when they are not.
     """
-    means = train.groupBy(group).agg(F.avg(label).alias("m"))
-    if means.limit(MAX_VOCABULARY + 1).count() > MAX_VOCABULARY:
-        raise ValueError(f"{group!r} has more than {MAX_VOCABULARY} values; it is not a category")
-    table = {r[group]: r["m"] for r in means.collect()}
+    means = train.groupBy(F.col(group).alias("__group")).agg(F.avg(label).alias("__mean"))
     overall = train.agg(F.avg(label)).first()[0]
-    fallback = F.lit(overall).cast("double")
-    known = {k: v for k, v in table.items() if k is not None}
-    lookup = (F.element_at(F.create_map(*[x for k, v in known.items() for x in (F.lit(k), F.lit(v))]), F.col(group))
-              if known else F.lit(None).cast("double"))
-    if None in table:
-        lookup = F.when(F.col(group).isNull(), F.lit(table[None])).otherwise(lookup)
-    return rows.withColumn("prediction", F.coalesce(lookup.cast("double"), fallback))
+    return (rows.join(means, F.col(group).eqNullSafe(F.col("__group")), "left")
+                .withColumn("prediction", F.coalesce("__mean", F.lit(overall).cast("double")))
+                .drop("__group", "__mean"))
 
 
 def rounded_cents(value: Column) -> Column:

@@ -93,7 +93,7 @@ def collect_top_values(counts: DataFrame, k: int, value: str = "value", count: s
     """
     if k < -1:
         raise ValueError(f"k must be -1 (all) or at least 0, got {k}")
-    limit = MAX_VOCABULARY if k == -1 else min(k, MAX_VOCABULARY)
+    limit = MAX_VOCABULARY if k == -1 else k
     if k == -1:
         size = counts.count()
         if size > MAX_VOCABULARY:

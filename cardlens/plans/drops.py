@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cardlens.operators.catalog_merge import merge_records
 from cardlens.operators.joins import lookup_join
@@ -32,9 +33,10 @@ class LoadedDrops:
     """A written load of download lines: records and bad lines, partitioned by outcome."""
 
     path: str
+    schema: StructType
 
     def table(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path)
+        return spark.read.schema(self.schema).parquet(self.path)
 
     def records(self, spark: SparkSession) -> DataFrame:
         return records_of(self.table(spark))
@@ -56,7 +58,7 @@ def load_lines(classified: DataFrame, path: str) -> LoadedDrops:
     out = (classified.where(F.col("outcome") != SKIP)
                      .withColumn("line", F.when(F.col("outcome") == BAD, F.col("line"))))
     out.write.partitionBy("outcome").parquet(path)
-    return LoadedDrops(path)
+    return LoadedDrops(path, out.schema)
 
 
 def load_drops(spark: SparkSession, folder: str) -> LoadedDrops:

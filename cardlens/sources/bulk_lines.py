@@ -25,10 +25,17 @@ from pyspark.sql import types as T
 from cardlens.sources.schema import CARD_COLUMNS, CARD_FIELDS, LINE_COLUMNS
 
 _CORRUPT = "_corrupt"
-_PARSE_SCHEMA = T.StructType(
-    [T.StructField("id", T.VariantType())] + CARD_FIELDS[1:] + [T.StructField(_CORRUPT, T.StringType())]
-)
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+# A line is parsed as the only element of an array with a field behind it: Spark's parser stops
+# after the first complete value, so text after a line's object would else go unnoticed.
+_PARSE_SCHEMA = T.StructType([
+    T.StructField("lines", T.ArrayType(T.StructType([T.StructField("id", T.VariantType())] + CARD_FIELDS[1:]))),
+    T.StructField("end", T.IntegerType()),
+    T.StructField(_CORRUPT, T.StringType()),
+])
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
+                  "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Spark reads an object or array into a string column as its JSON text.
+_NESTED_TEXT = (r'"(' + "|".join(f.name for f in CARD_FIELDS if f.dataType == T.StringType()) + r')"\s*:\s*[\{\[]')
 
 RECORD = "record"
 BAD = "bad"
@@ -49,13 +56,17 @@ def classify_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     carried along.  Card columns are null on lines that are not records.
     """
     text = F.col("__text")
-    parsed = F.col("__p")
+    whole = F.concat(F.lit('{"lines":['), text, F.lit('],"end":1}'))
+    parsed = F.col("__p.lines")[0]
+    alone = (F.size("__p.lines") == 1) & F.col("__p.end").isNotNull() & F.col(f"__p.{_CORRUPT}").isNull()
     id_type = F.schema_of_variant(parsed.getField("id"))
     skip = text.isin("[", "]", "")
     is_record = F.coalesce(
-        text.startswith("{") & parsed.getField(_CORRUPT).isNull() & (id_type == F.lit("STRING")),
+        text.startswith("{") & alone & (id_type == F.lit("STRING")) & ~text.rlike(_NESTED_TEXT),
         F.lit(False))
-    value = F.try_parse_json(text)
+    checked = F.try_parse_json(whole)
+    single = F.try_variant_get(checked, "$.end", "int").isNotNull() & F.try_variant_get(checked, "$.lines[1]", "variant").isNull()
+    value = F.when(single, F.try_variant_get(checked, "$.lines[0]", "variant"))
     value_id_type = F.schema_of_variant(F.try_variant_get(value, "$.id", "variant"))
     reason = (F.when(value.isNull(), F.lit("not_json"))
                .when(~F.schema_of_variant(value).startswith("OBJECT"), F.lit("not_object"))
@@ -64,7 +75,7 @@ def classify_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     outcome = F.when(skip, F.lit(SKIP)).when(is_record, F.lit(RECORD)).otherwise(F.lit(BAD))
     staged = (lines.select(*LINE_COLUMNS, "line", *keep, clean_line(F.col("line")).alias("__text"))
                    .withColumn("__p", F.when(~F.col("__text").isin("[", "]", ""),
-                                             F.from_json(F.col("__text"), _PARSE_SCHEMA, _PARSE_OPTIONS)))
+                                             F.from_json(whole, _PARSE_SCHEMA, _PARSE_OPTIONS)))
                    .withColumn("outcome", outcome))
     card_cols = [
         F.when(F.col("outcome") == RECORD,

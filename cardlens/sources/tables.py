@@ -38,10 +38,12 @@ def read_manifests(spark: SparkSession, folder: str) -> DataFrame:
 def stream_drop_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read the download-line table of `folder` as a stream.
 
-    The file source watches the folder and picks up every Parquet file of the
-    download-line table, with the fixed line schema and no inference.
+    The table is one Parquet file, a folder of part files, or several of either that are
+    numbered (`card_drops-1.parquet`).  At least one must be there at the start.
     """
-    reader = spark.readStream.schema(DROP_LINE_SCHEMA).option("pathGlobFilter", "card_drops*.parquet")
+    path = f"{folder.rstrip('/')}/card_drops{{,-[0-9]*}}.parquet"
+    spark.read.schema(DROP_LINE_SCHEMA).parquet(path)  # fails if there is no such table
+    reader = spark.readStream.schema(DROP_LINE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)

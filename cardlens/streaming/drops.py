@@ -26,7 +26,7 @@ from cardlens.functions.text import parse_number
 from cardlens.operators.catalog_merge import merge_records
 from cardlens.operators.selection import eligible, unpriced_eligible
 from cardlens.sources.bulk_lines import BAD, RECORD, SKIP, classify_lines, quarantine_of, records_of
-from cardlens.sources.schema import PRICE_FIELDS
+from cardlens.sources.schema import DROP_LINE_SCHEMA, PRICE_FIELDS
 from cardlens.streaming import versioned
 
 
@@ -76,12 +76,18 @@ def start_catalog_load(lines: DataFrame, paths: StreamPaths, available_now: bool
     return _run(writer, available_now, lines.sparkSession)
 
 
+def _loaded(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The written lines; a stream without any leaves no file to take a schema from."""
+    schema = classify_lines(spark.createDataFrame([], DROP_LINE_SCHEMA)).schema
+    return spark.read.schema(schema).parquet(paths.output)
+
+
 def loaded_records(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return records_of(spark.read.parquet(paths.output))
+    return records_of(_loaded(spark, paths))
 
 
 def loaded_quarantine(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return quarantine_of(spark.read.parquet(paths.output))
+    return quarantine_of(_loaded(spark, paths))
 
 
 # -- running counts ----------------------------------------------------------
@@ -114,22 +120,20 @@ def drop_counts_batch(root: str) -> Callable[[SparkSession, DataFrame, int], Non
 
     Distinct ids are counted exactly: a batch's (drop_id, id) pairs are checked against
     the pairs of earlier batches, and only new pairs add to the count.  The pairs are
-    stored partitioned by download, so a batch reads the history of its own downloads
-    only.  A batch touches few downloads, so their ids are collected to prune.
+    stored partitioned by download, which lets the join on the batch's downloads prune.
     """
     counts_root, pairs_root = f"{root}/counts", f"{root}/pairs"
 
     def per_batch(spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         pairs = batch.where(F.col("outcome") == RECORD).select("drop_id", "id").distinct()
-        touched = [r["drop_id"] for r in pairs.select("drop_id").distinct().collect()]
         earlier = versioned.all_versions(spark, pairs_root, before=batch_id)
         if earlier is not None:
-            # Pairs are stored by download, so only the downloads in this batch are read.
-            earlier = earlier.where(F.col("drop_id").isin(touched)).select("drop_id", "id")
+            touched = pairs.select("drop_id").distinct()
+            earlier = earlier.select("drop_id", "id").join(touched, "drop_id", "left_semi")
             pairs = pairs.join(earlier, ["drop_id", "id"], "left_anti")
         pairs.write.mode("overwrite").partitionBy("drop_id").parquet(versioned.version_path(pairs_root, batch_id))
-        new_ids = spark.read.parquet(versioned.version_path(pairs_root, batch_id)).groupBy("drop_id").agg(
+        new_ids = spark.read.schema(pairs.schema).parquet(versioned.version_path(pairs_root, batch_id)).groupBy("drop_id").agg(
             F.count(F.lit(1)).alias("distinct_ids"))
         delta = (batch.groupBy("drop_id").agg(
                     F.min("fetched_at").alias("fetched_at"),
