@@ -13,19 +13,27 @@ from cardlens.llm import byte_bpe, simhash_dedup, source_mix, suffix_dedup, toxi
 from cardlens.llm.tables import read_documents, written
 
 
+def short_batches(spark: SparkSession) -> None:
+    """Send Python workers 1,000 documents at a time: with all their columns, 10,000 fill an executor."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents below the toxicity threshold, by a model of the labelled ones among them."""
+    short_batches(spark)
     model = toxicity.fit_on_labels(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return docs.where(toxicity.score(model) < toxicity.THRESHOLD)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies."""
+    short_batches(spark)
     return simhash_dedup.drop_near_duplicates(docs)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without the long strings that occur more than once."""
+    short_batches(spark)
     return suffix_dedup.remove_repeats(docs)
 
 
@@ -36,6 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents with their token ids."""
+    short_batches(spark)
     return byte_bpe.encode(docs, byte_bpe.default_ranks())
 
 
