@@ -85,9 +85,12 @@ def vocabulary_families(keywords: str = "keywords", type_line: str = "type_line"
     }
 
 
-def learn_constants(df: DataFrame, top_k: Mapping[str, int]) -> tuple[dict[str, float], dict[str, list[tuple[str, int]]]]:
+def learn_constants(df: DataFrame, top_k: Mapping[str, int], least: Mapping[str, int] | None = None
+                    ) -> tuple[dict[str, float], dict[str, list[tuple[str, int]]]]:
     """Fill constants and top-k vocabularies from one scan and one shuffle.
 
+    Values of a family that occur less often than `least` says are left out.
+
     Every row is exploded into tagged entries: one per keyword, type token and rarity,
     and one per numeric column carrying its usable value.  A single grouping by
     (family, value) then yields the vocabulary counts and, for the numeric entries,
@@ -121,7 +124,8 @@ def learn_constants(df: DataFrame, top_k: Mapping[str, int]) -> tuple[dict[str,
         for name in numeric:
             if name not in fills:
                 raise ValueError(f"column {name!r} has no usable value to fill gaps with")
-        vocab = {f: collect_top_values(stats.where(F.col("family") == f).select("value", "count"), k)
+        vocab = {f: collect_top_values(stats.where((F.col("family") == f) & (F.col("count") >= (least or {}).get(f, 0)))
+                                       .select("value", "count"), k)
                  for f, k in top_k.items()}
         return fills, vocab
     finally:
@@ -207,9 +211,17 @@ class _CatalogFeaturesParams(HasOutputCol):
     typeTokenTopK = Param(Params._dummy(), "typeTokenTopK", "number of type-line tokens to flag (-1: all)",
                           TypeConverters.toInt)
 
+    keywordMinCount = Param(Params._dummy(), "keywordMinCount",
+                            "flag every keyword that occurs so often, whatever keywordTopK says (0: off)",
+                            TypeConverters.toInt)
+    typeTokenMinCount = Param(Params._dummy(), "typeTokenMinCount",
+                              "flag every type-line token that occurs so often, whatever typeTokenTopK says (0: off)",
+                              TypeConverters.toInt)
+
     def __init__(self) -> None:
         super().__init__()
-        self._setDefault(outputCol="features", keywordTopK=KEYWORD_TOP_K, typeTokenTopK=TYPE_TOKEN_TOP_K)
+        self._setDefault(outputCol="features", keywordTopK=KEYWORD_TOP_K, typeTokenTopK=TYPE_TOKEN_TOP_K,
+                         keywordMinCount=0, typeTokenMinCount=0)
 
 
 class CatalogFeatures(Estimator, _CatalogFeaturesParams, DefaultParamsWritable, DefaultParamsReadable):
@@ -217,16 +229,19 @@ class CatalogFeatures(Estimator, _CatalogFeaturesParams, DefaultParamsWritable,
 
     @keyword_only
     def __init__(self, *, outputCol: str = "features", keywordTopK: int = KEYWORD_TOP_K,
-                 typeTokenTopK: int = TYPE_TOKEN_TOP_K) -> None:
+                 typeTokenTopK: int = TYPE_TOKEN_TOP_K, keywordMinCount: int = 0,
+                 typeTokenMinCount: int = 0) -> None:
         super().__init__()
         self._set(**self._input_kwargs)
 
     def _fit(self, dataset: DataFrame) -> "CatalogFeaturesModel":
+        least = {"keyword": self.getOrDefault(self.keywordMinCount),
+                 "type_token": self.getOrDefault(self.typeTokenMinCount)}
         fills, vocab = learn_constants(dataset, {
-            "keyword": self.getOrDefault(self.keywordTopK),
-            "type_token": self.getOrDefault(self.typeTokenTopK),
+            "keyword": -1 if least["keyword"] else self.getOrDefault(self.keywordTopK),
+            "type_token": -1 if least["type_token"] else self.getOrDefault(self.typeTokenTopK),
             "rarity": -1,
-        })
+        }, least)
         model = CatalogFeaturesModel()
         model._set(
             outputCol=self.getOutputCol(),

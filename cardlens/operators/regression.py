@@ -2,7 +2,8 @@
 
 The feature stage and the forest form one `pyspark.ml` Pipeline, so the fitted model
 (constants and trees) saves and loads as a unit.  Metrics are computed in one
-aggregation over the scored rows; a residual sample is a keyed top-n, not a sort.
+aggregation over the scored rows; the rows of a residual report are chosen, by a keyed
+top-n, before they are scored.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,11 +41,6 @@ def forest(settings: ForestSettings = ForestSettings(), label: str = "price") ->
                                  cacheNodeIds=True)
 
 
-def price_pipeline(settings: ForestSettings = ForestSettings(), label: str = "price") -> Pipeline:
-    """Feature constants, then the forest."""
-    return Pipeline(stages=[CatalogFeatures(), forest(settings, label)])
-
-
 def fit_forest_on_features(features_model: CatalogFeaturesModel, train: DataFrame,
                            settings: ForestSettings = ForestSettings(), label: str = "price") -> PipelineModel:
     """A pipeline model from feature constants learned elsewhere and a forest fitted on `train`.
@@ -58,11 +54,11 @@ def fit_forest_on_features(features_model: CatalogFeaturesModel, train: DataFram
     return PipelineModel(stages=[features_model, trees])
 
 
-def fit_price_model(train: DataFrame, settings: ForestSettings = ForestSettings(),
-                    label: str = "price") -> PipelineModel:
+def fit_price_model(train: DataFrame, settings: ForestSettings = ForestSettings(), label: str = "price",
+                    features: CatalogFeatures | None = None) -> PipelineModel:
     """Learn the constants and the forest from the same rows (those with a label)."""
     labelled = train.where(F.col(label).isNotNull())
-    return fit_forest_on_features(CatalogFeatures().fit(labelled), labelled, settings, label)
+    return fit_forest_on_features((features or CatalogFeatures()).fit(labelled), labelled, settings, label)
 
 
 def feature_stage(model: PipelineModel) -> CatalogFeaturesModel:
@@ -107,16 +103,20 @@ def rounded_cents(value: Column) -> Column:
     return F.round(value, 2)
 
 
-def residual_sample(scored: DataFrame, n: int = RESIDUAL_SAMPLE_SIZE, salt: str = RESIDUAL_SAMPLE_SALT,
-                    key: str = "id", label: str = "price", prediction: str = "prediction") -> DataFrame:
-    """A repeatable sample of `n` scored rows: id, name, price, prediction and difference.
+def residual_rows(rows: DataFrame, n: int = RESIDUAL_SAMPLE_SIZE, salt: str = RESIDUAL_SAMPLE_SALT,
+                  key: str = "id") -> DataFrame:
+    """The repeatable sample of `n` rows whose residuals are reported, chosen before any is scored."""
+    return sample_by_hash(rows, n, key=key, salt=salt)
+
+
+def residuals(scored: DataFrame, key: str = "id", label: str = "price", prediction: str = "prediction") -> DataFrame:
+    """id, name, price, prediction and difference of scored rows.
 
     prediction is rounded to cents, and difference = round(price - rounded prediction);
     a positive difference is an under-prediction.
     """
-    sample = sample_by_hash(scored, n, key=key, salt=salt)
     rounded = rounded_cents(F.col(prediction))
-    return sample.select(
+    return scored.select(
         key, "name", F.col(label).alias("price"), rounded.alias("prediction"),
         rounded_cents(F.col(label) - rounded).alias("difference"),
     )

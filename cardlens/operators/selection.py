@@ -83,13 +83,6 @@ def present_numbers(df: DataFrame, source: str, name: str, keep: Sequence[str] =
               .where(F.col(name).isNotNull()))
 
 
-def select_by_prefix(df: DataFrame, prefixes: Sequence[str], exclude: Iterable[str] = ()) -> DataFrame:
-    """Project the column families whose names start with one of `prefixes`."""
-    skip = set(exclude)
-    names = [c for p in prefixes for c in df.columns if c.startswith(p) and c not in skip]
-    return df.select(*names)
-
-
 def first_rows(df: DataFrame, n: int, order_by: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
     """The first `n` rows in a repeatable order (a top-n, not a full sort)."""
     out = df.orderBy(*order_by).limit(n)

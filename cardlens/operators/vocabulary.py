@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from cardlens.operators.joins import lookup_join
 from cardlens.session import shared_root
-from cardlens.settings import MAX_VOCABULARY
 
 # Frequency order: most frequent first, then value ascending by code point.
 def frequency_order(count: str = "count", value: str = "value") -> list[Column]:
@@ -88,17 +87,12 @@ def top_values(counts: DataFrame, k: int, value: str = "value", count: str = "co
 def collect_top_values(counts: DataFrame, k: int, value: str = "value", count: str = "count") -> list[tuple[str, int]]:
     """The `k` most frequent (value, count) pairs on the driver, most frequent first.
 
-    k = -1 asks for all values; the vocabulary must then stay below MAX_VOCABULARY,
-    which is checked before anything is collected.
+    k = -1 asks for all values, which then become part of a model and must fit in memory.
     """
     if k < -1:
         raise ValueError(f"k must be -1 (all) or at least 0, got {k}")
-    limit = MAX_VOCABULARY if k == -1 else k
-    if k == -1:
-        size = counts.count()
-        if size > MAX_VOCABULARY:
-            raise ValueError(f"vocabulary of {size} values exceeds the limit of {MAX_VOCABULARY}")
-    rows = counts.orderBy(*frequency_order(count, value)).limit(limit).collect()
+    ordered = counts.orderBy(*frequency_order(count, value))
+    rows = (ordered if k == -1 else ordered.limit(k)).collect()
     return [(r[value], int(r[count])) for r in rows]
 
 

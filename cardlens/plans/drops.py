@@ -22,9 +22,9 @@ from cardlens.operators.selection import eligible, flatten_struct
 from cardlens.plans.model import train_price_model
 from cardlens.session import fresh_path
 from cardlens.sources.bulk_lines import (
-    BAD, RECORD, SKIP, classify_lines, dedupe_lines, quarantine_of, records_of,
+    BAD, RECORD, classify_lines, dedupe_lines, quarantine_of, records_of, without_brackets,
 )
-from cardlens.sources.schema import PRICE_FIELDS
+from cardlens.sources.schema import LINE_COLUMNS, PRICE_FIELDS
 from cardlens.sources.tables import read_cards, read_drop_lines, read_manifests
 
 
@@ -51,18 +51,29 @@ def classified_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_lines(classified: DataFrame, path: str) -> LoadedDrops:
-    """Write records and bad lines (not skipped lines) to one table partitioned by outcome.
+    """Write classified lines to one table partitioned by outcome.
 
+    A filter on the outcome would parse each line again, so leave brackets out before classifying.
     A record keeps no raw text; a bad line keeps its text and reason.
     """
-    out = (classified.where(F.col("outcome") != SKIP)
-                     .withColumn("line", F.when(F.col("outcome") == BAD, F.col("line"))))
+    out = classified.withColumn("line", F.when(F.col("outcome") == BAD, F.col("line")))
     out.write.partitionBy("outcome").parquet(path)
     return LoadedDrops(path, out.schema)
 
 
 def load_drops(spark: SparkSession, folder: str) -> LoadedDrops:
-    return load_lines(classified_lines(spark, folder), fresh_path(spark, "drop-load"))
+    lines = without_brackets(dedupe_lines(read_drop_lines(spark, folder)))
+    return load_lines(classify_lines(lines), fresh_path(spark, "drop-load"))
+
+
+def record_columns(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Some columns of every record with its drop_id, line_no and fetched_at, parsed and written once."""
+    lines = without_brackets(read_drop_lines(spark, folder))
+    rows = classify_lines(lines).select(*LINE_COLUMNS, "outcome", *columns)
+    path = fresh_path(spark, "record-columns")
+    # Repeated lines go after the parse, so the shuffle carries no line text.
+    rows.dropDuplicates(["drop_id", "line_no"]).write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).where(F.col("outcome") == RECORD).drop("outcome")
 
 
 def catalog_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,7 +99,9 @@ def drop_counts(classified: DataFrame) -> DataFrame:
 
 def drop_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Each download's line counts against its manifest's declared record count."""
-    counts = drop_counts(classified_lines(spark, folder)).drop("fetched_at")
+    # Repeated lines go after the parse, so the shuffle carries no line text.
+    lines = classify_lines(read_drop_lines(spark, folder)).select("drop_id", "line_no", "fetched_at", "outcome", "id")
+    counts = drop_counts(dedupe_lines(lines)).drop("fetched_at")
     manifests = (read_manifests(spark, folder).dropDuplicates(["drop_id"])
                  .select("drop_id", "fetched_at", "declared_records"))
     joined = manifests.join(counts, "drop_id", "full_outer")
@@ -147,13 +160,13 @@ def drop_replay(spark: SparkSession, folder: str) -> DataFrame:
     running totals are taken partition by partition over the per-download table.
     """
     cards = read_cards(spark, folder)
-    records = load_drops(spark, folder).records(spark)
+    records = record_columns(spark, folder, "id", "prices.eur")
     drops = _downloads(read_drop_lines(spark, folder))
     steps = with_global_rank(drops.select("drop_id", "fetched_at"), [F.col("fetched_at"), F.col("drop_id")], "step") \
         .select("drop_id", (F.col("step") + 1).alias("step"))
 
     per_id_step = lookup_join(
-        records.groupBy("id", "drop_id").agg(F.max_by(F.col("prices.eur").isNotNull(), F.col("line_no")).alias("eur")),
+        records.groupBy("id", "drop_id").agg(F.max_by(F.col("eur").isNotNull(), F.col("line_no")).alias("eur")),
         steps, ["drop_id"])
     base = cards.select("id", F.col("prices.eur").isNotNull().alias("__base_eur"))
     history = per_id_step.join(base, "id", "left")
@@ -186,8 +199,11 @@ def drop_replay(spark: SparkSession, folder: str) -> DataFrame:
 
 def merged_price_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Price coverage of the catalog after every download is merged in."""
-    prices = flatten_struct(merged_catalog(spark, folder), "prices")
-    return missing_summary(prices, PRICE_FIELDS)
+    records = record_columns(spark, folder, "id", "prices")
+    newest = records.groupBy("id").agg(F.max_by("prices", F.struct("fetched_at", "drop_id", "line_no")).alias("prices"))
+    # A download record always replaces the catalog's row.
+    untouched = read_cards(spark, folder).select("id", "prices").join(newest, "id", "left_anti")
+    return missing_summary(flatten_struct(untouched.unionByName(newest), "prices"), PRICE_FIELDS)
 
 
 def merged_price_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlens.operators.regression import predict_group_mean, regression_metrics, residual_sample
+from cardlens.operators.regression import predict_group_mean, regression_metrics, residual_rows, residuals
 from cardlens.operators.sampling import split, with_split
 from cardlens.plans.common import eligible_cards, eligible_priced
 
@@ -45,7 +45,7 @@ def price_r2(spark: SparkSession, folder: str) -> DataFrame:
 
 def residual_report(spark: SparkSession, folder: str) -> DataFrame:
     """Twenty held-out cards with price, rounded stand-in prediction and difference."""
-    return residual_sample(_stand_in_scores(spark, folder))
+    return residuals(residual_rows(_stand_in_scores(spark, folder)))
 
 
 def name_pair_counts(spark: SparkSession, folder: str) -> DataFrame:

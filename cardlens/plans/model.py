@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from cardlens.operators.features import CatalogFeatures
 from cardlens.operators.regression import (
-    ForestSettings, fit_forest_on_features, fit_price_model, regression_metrics, residual_sample,
+    ForestSettings, feature_stage, fit_forest_on_features, fit_price_model, regression_metrics, residual_rows, residuals,
 )
 from cardlens.operators.sampling import with_split
 from cardlens.operators.selection import TRAINING_COLUMNS, eligible, unpriced_eligible, with_price
 from cardlens.session import fresh_path
+from cardlens.settings import MIN_SUPPORT
 from cardlens.sources.tables import read_cards
 
 
@@ -29,7 +30,7 @@ class PriceModelRun:
 
     model: PipelineModel
     train: DataFrame
-    scored: DataFrame
+    test: DataFrame
     n_train: int
     n_test: int
     cached: DataFrame
@@ -38,6 +39,15 @@ class PriceModelRun:
         """Drop the cached training rows; later actions recompute them from the tables."""
         self.cached.unpersist()
 
+    @property
+    def scored(self) -> DataFrame:
+        """Every held-out row with its prediction."""
+        return self.model.transform(self.test).drop("features")
+
+    def residuals(self) -> DataFrame:
+        """Twenty held-out rows with their residuals; no other row is scored for them."""
+        return residuals(self.model.transform(residual_rows(self.test)))
+
     def metrics(self) -> DataFrame:
         m = regression_metrics(self.scored)
         return m.select(F.lit(self.n_train).cast("long").alias("n_train"),
@@ -62,8 +72,9 @@ def _split_rows(cards: DataFrame) -> DataFrame:
 
 
 def train_price_model(eligible_cards: DataFrame, constants_from: str = "all",
-                      settings: ForestSettings = ForestSettings()) -> PriceModelRun:
-    """Fit and score the price model on eligible cards.
+                      settings: ForestSettings = ForestSettings(),
+                      features: CatalogFeatures | None = None) -> PriceModelRun:
+    """Fit the price model on eligible cards; `features` says which vocabularies it learns.
 
     constants_from='all' learns the feature constants from every eligible card before
     the split, as the original job does; 'train' learns them from training rows only,
@@ -73,16 +84,15 @@ def train_price_model(eligible_cards: DataFrame, constants_from: str = "all",
     train = rows.where(~F.col("is_test") & F.col("price").isNotNull())
     test = rows.where(F.col("is_test") & F.col("price").isNotNull())
     if constants_from == "all":
-        constants = CatalogFeatures().fit(rows)
+        constants = (features or CatalogFeatures()).fit(rows)
         model = fit_forest_on_features(constants, train, settings)
     elif constants_from == "train":
-        model = fit_price_model(train, settings)
+        model = fit_price_model(train, settings, features=features)
     else:
         raise ValueError("constants_from must be 'all' or 'train'")
-    scored = model.transform(test).drop("features")
     n_train, n_test = rows.agg(F.count_if(~F.col("is_test") & F.col("price").isNotNull()),
                                F.count_if(F.col("is_test") & F.col("price").isNotNull())).first()
-    return PriceModelRun(model, train, scored, n_train, n_test, rows)
+    return PriceModelRun(model, train, test, n_train, n_test, rows)
 
 
 def run_price_model(spark: SparkSession, folder: str, constants_from: str = "all") -> PriceModelRun:
@@ -93,7 +103,7 @@ def run_price_model(spark: SparkSession, folder: str, constants_from: str = "all
 def price_model(spark: SparkSession, folder: str) -> DataFrame:
     """Train on the hashed 80% of eligible cards; held-out RMSE and R squared."""
     run = run_price_model(spark, folder)
-    residual_sample(run.scored).show(truncate=False)
+    run.residuals().show(truncate=False)
     metrics = spark.createDataFrame(run.metrics().collect(), run.metrics().schema)
     run.release()
     return metrics
@@ -135,7 +145,30 @@ def forest_residuals(spark: SparkSession, folder: str) -> DataFrame:
     """Twenty held-out cards with price, rounded forest prediction and difference."""
     run = run_price_model(spark, folder)
     run.release()
-    return residual_sample(run.scored)
+    return run.residuals()
+
+
+def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Every slot of the feature vector with its share in the forest's reduction of price variance."""
+    run = run_price_model(spark, folder)
+    run.release()
+    shares = run.model.stages[-1].featureImportances.toArray().tolist()
+    slots = sorted(feature_stage(run.model).slots(), key=lambda s: (-shares[s.slot], s.slot))
+    return spark.createDataFrame([(s.slot, s.column, shares[s.slot], rank) for rank, s in enumerate(slots)],
+                                 "slot int, column string, importance double, rank int")
+
+
+def price_model_min_count(spark: SparkSession, folder: str) -> DataFrame:
+    """The price model with a flag for every keyword and type word that is frequent enough to learn from."""
+    frequent = CatalogFeatures(keywordMinCount=MIN_SUPPORT, typeTokenMinCount=MIN_SUPPORT)
+    run = train_price_model(eligible(read_cards(spark, folder)), features=frequent)
+    stage = feature_stage(run.model)
+    sizes = [len(stage.getOrDefault(p)) for p in (stage.keywords, stage.typeTokens)] + [stage.width()]
+    found = run.metrics().first()
+    run.release()
+    return spark.createDataFrame(
+        [(found.n_train, found.n_test, *sizes, found.rmse, found.r2)],
+        "n_train long, n_test long, keywords int, type_tokens int, num_features int, rmse double, r2 double")
 
 
 def fit_and_save_scorer(spark: SparkSession, cards: DataFrame, path: str,

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardlens.functions.text import parse_number
 from cardlens.operators.vocabulary import collect_top_values, element_counts
 from cardlens.plans.common import eligible_priced
+from cardlens.plans.drops import record_columns
 from cardlens.plans.model import run_price_model
 from cardlens.settings import KEYWORD_TOP_K
 from cardlens.sources.tables import read_cards
@@ -104,3 +105,45 @@ def forest_error_by_band(spark: SparkSession, folder: str) -> DataFrame:
     run.release()
     return error_by_band(run.scored)
 
+
+def set_price_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Per set and release month: priced printings and their exact median eur price.
+
+    A release date that is not a real YYYY-MM-DD date counts as an unknown month.
+    """
+    released = F.col("released_at")
+    is_date = released.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & released.try_cast("date").isNotNull()
+    cards = read_cards(spark, folder).select(
+        "set_code", F.when(is_date, F.substring(released, 1, 7)).alias("month"),
+        parse_number(F.col("prices.eur")).alias("price"))
+    return cards.groupBy("set_code", "month").agg(F.count("price").alias("priced"), F.median("price").alias("median_eur"))
+
+
+def oracle_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """One printing for each rules-level card: the latest released, then the one with the smallest id.
+
+    Spark keeps only the first row of each card in every task before the shuffle, so a card
+    with a large share of all printings does not fill one task.
+    """
+    cards = read_cards(spark, folder)
+    latest = Window.partitionBy("oracle_id").orderBy(F.col("released_at").desc_nulls_last(), "id")
+    return cards.withColumn("__n", F.row_number().over(latest)).where(F.col("__n") == 1).drop("__n")
+
+
+def price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each printing's eur price over all downloads, as periods in which it stayed the same.
+
+    An id's last record at a fetch time is its price then; an unusable price is null, which
+    differs from any number.
+    """
+    records = record_columns(spark, folder, "id", "prices.eur")
+    seen = records.groupBy("id", "fetched_at").agg(
+        F.max_by(F.struct(parse_number(F.col("eur")).alias("eur")), F.struct("drop_id", "line_no")).alias("last"))
+    in_time = Window.partitionBy("id").orderBy("fetched_at")
+    changed = F.lag("last").over(in_time).isNull() | ~F.col("last.eur").eqNullSafe(F.lag("last.eur").over(in_time))
+    periods = (seen.withColumn("changed", changed)
+               .withColumn("period", F.count_if("changed").over(in_time))
+               .groupBy("id", "period").agg(F.min("fetched_at").alias("valid_from"), F.first("last.eur").alias("eur"),
+                                            F.count(F.lit(1)).alias("observations")))
+    until = F.lead("valid_from").over(Window.partitionBy("id").orderBy("valid_from"))
+    return periods.select("id", "valid_from", until.alias("valid_to"), "eur", "observations")

@@ -26,6 +26,3 @@ FOREST_SEED = 42
 # Salt of the repeatable residual sample and its size.
 RESIDUAL_SAMPLE_SALT = "sample"
 RESIDUAL_SAMPLE_SIZE = 20
-
-# Largest vocabulary a stage may hold on its fitted model (the driver keeps it).
-MAX_VOCABULARY = 100_000

@@ -16,26 +16,36 @@ The reason is worked out only for lines that fail, so good lines are parsed once
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardlens.sources.schema import CARD_COLUMNS, CARD_FIELDS, LINE_COLUMNS
+from cardlens.sources.schema import CARD_COLUMNS, CARD_SCHEMA, LINE_COLUMNS
 
 _CORRUPT = "_corrupt"
 # A line is parsed as the only element of an array with a field behind it: Spark's parser stops
 # after the first complete value, so text after a line's object would else go unnoticed.
-_PARSE_SCHEMA = T.StructType([
-    T.StructField("lines", T.ArrayType(T.StructType([T.StructField("id", T.VariantType())] + CARD_FIELDS[1:]))),
-    T.StructField("end", T.IntegerType()),
-    T.StructField(_CORRUPT, T.StringType()),
-])
+def _parse_schema(schema: T.StructType) -> T.StructType:
+    fields = [T.StructField("id", T.VariantType()) if f.name == "id" else f for f in schema]
+    return T.StructType([
+        T.StructField("lines", T.ArrayType(T.StructType(fields))),
+        T.StructField("end", T.IntegerType()),
+        T.StructField(_CORRUPT, T.StringType()),
+    ])
+
+
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
                   "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-# Spark reads an object or array into a string column as its JSON text.
-_NESTED_TEXT = (r'"(' + "|".join(f.name for f in CARD_FIELDS if f.dataType == T.StringType()) + r')"\s*:\s*[\{\[]')
+
+
+def _nested_text(schema: T.StructType) -> str:
+    """A pattern for objects and arrays in text fields, which Spark would read as their JSON text."""
+    names = "|".join(re.escape(f.name) for f in schema if f.dataType == T.StringType())
+    return rf'"({names})"\s*:\s*[\{{\[]'
+
 
 RECORD = "record"
 BAD = "bad"
@@ -49,8 +59,10 @@ def clean_line(line: Column) -> Column:
     return F.regexp_replace(trimmed, r",\z", "")
 
 
-def classify_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Add `outcome` (record, bad or skip), `reason` (bad lines only) and the card columns.
+def classify_lines(lines: DataFrame, keep: Sequence[str] = (), schema: T.StructType = CARD_SCHEMA) -> DataFrame:
+    """Add `outcome` (record, bad or skip), `reason` (bad lines only) and the columns of `schema`.
+
+    The schema says which fields a record has and must name a text field `id`.
 
     `lines` has drop_id, line_no, fetched_at and line, and the `keep` columns are
     carried along.  Card columns are null on lines that are not records.
@@ -62,7 +74,7 @@ def classify_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     id_type = F.schema_of_variant(parsed.getField("id"))
     skip = text.isin("[", "]", "")
     is_record = F.coalesce(
-        text.startswith("{") & alone & (id_type == F.lit("STRING")) & ~text.rlike(_NESTED_TEXT),
+        text.startswith("{") & alone & (id_type == F.lit("STRING")) & ~text.rlike(_nested_text(schema)),
         F.lit(False))
     checked = F.try_parse_json(whole)
     single = F.try_variant_get(checked, "$.end", "int").isNotNull() & F.try_variant_get(checked, "$.lines[1]", "variant").isNull()
@@ -75,13 +87,13 @@ def classify_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     outcome = F.when(skip, F.lit(SKIP)).when(is_record, F.lit(RECORD)).otherwise(F.lit(BAD))
     staged = (lines.select(*LINE_COLUMNS, "line", *keep, clean_line(F.col("line")).alias("__text"))
                    .withColumn("__p", F.when(~F.col("__text").isin("[", "]", ""),
-                                             F.from_json(whole, _PARSE_SCHEMA, _PARSE_OPTIONS)))
+                                             F.from_json(whole, _parse_schema(schema), _PARSE_OPTIONS)))
                    .withColumn("outcome", outcome))
     card_cols = [
         F.when(F.col("outcome") == RECORD,
                F.try_variant_get(parsed.getField("id"), "$", "string") if c == "id" else parsed.getField(c)
                ).alias(c)
-        for c in CARD_COLUMNS
+        for c in schema.names
     ]
     return staged.select(
         *LINE_COLUMNS, "line", *keep, "outcome",
@@ -90,6 +102,11 @@ def classify_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def without_brackets(lines: DataFrame) -> DataFrame:
+    """The lines that hold more than an array bracket, told by their text before any is parsed."""
+    return lines.where(~F.coalesce(clean_line(F.col("line")).isin("[", "]", ""), F.lit(False)))
+
+
 def dedupe_lines(lines: DataFrame) -> DataFrame:
     """One row per (drop_id, line_no): repeated rows are re-delivered copies."""
     return lines.dropDuplicates(["drop_id", "line_no"])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardlens.functions.flags import has_none_of, has_tag, is_exactly
 from cardlens.functions.hashing import hash_fraction
 from cardlens.functions.text import letter_tokens, parse_digits, parse_number
-from cardlens.operators.regression import regression_metrics, residual_sample
+from cardlens.operators.regression import regression_metrics, residuals
 from cardlens.operators.vocabulary import collect_top_values, element_counts, top_values, with_global_rank
 
 
@@ -84,7 +84,7 @@ def test_metrics_undefined_cases(spark):
 def test_residual_rounding(spark):
     df = spark.createDataFrame([("a", "x", 1.00, 0.125), ("b", "y", 1.005, 0.0)],
                                "id string, name string, price double, prediction double")
-    rows = {r["id"]: r for r in residual_sample(df).collect()}
+    rows = {r["id"]: r for r in residuals(df).collect()}
     assert (rows["a"]["prediction"], rows["a"]["difference"]) == (0.13, 0.87)
     assert rows["b"]["difference"] == 1.01
 

@@ -20,6 +20,7 @@ from cardlens.operators.features import CatalogFeatures, learn_means
 from cardlens.operators.profiling import missing_summary
 from cardlens.operators.selection import creature_rows, drop_all_null, eligible, flatten_struct, with_price
 from cardlens.operators.vocabulary import collect_top_values, element_counts, support_size
+from cardlens.plans.pricing import price_history
 
 ROWS = [
     {"id": 1, "name": "Ash Scout", "digital": False, "cmc": 1.0, "power": "1", "toughness": "1", "colors": ["W"],
@@ -120,3 +121,23 @@ def test_feature_vector_on_the_small_catalog(train):
     assert [vectors[i][names.index("power")] for i in range(1, 6)] == [1, 6, 3, 3, 4]
     assert [vectors[i][names.index("toughness")] for i in range(1, 6)] == [1, 6, 1, 2, 2]
     assert sum(vectors[2][names.index(f"rarity_{r}")] for r in ("common", "mythic", "rare", "uncommon")) == 1
+
+
+def test_minimum_count_keeps_exactly_the_frequent_words(train):
+    model = CatalogFeatures(keywordMinCount=2, typeTokenMinCount=2).fit(with_price(train))
+    assert model.getOrDefault(model.keywords) == ["Flying", "Trample"]
+    assert model.getOrDefault(model.typeTokens) == ["Creature", "Bird"]
+    none = CatalogFeatures(keywordMinCount=9, typeTokenMinCount=9).fit(with_price(train))
+    assert none.getOrDefault(none.keywords) == [] and none.transform(with_price(train)).count() == 5
+    assert len(none.transform(with_price(train)).first()["features"]) == none.width()
+
+
+def test_price_history(spark, tmp_path):
+    times = {1: "2026-01-01", 2: "2026-01-02", 3: "2026-01-03", 4: "2026-01-04"}
+    lines = [(1, 0, "1.5"), (2, 0, "1.50"), (4, 0, "2"), (3, 0, "9"), (3, 1, "N/A"), (3, 1, "N/A")]
+    rows = [(d, n, times[d], json.dumps({"id": "a", "prices": {"eur": eur}})) for d, n, eur in lines]
+    drops = spark.createDataFrame(rows, "drop_id long, line_no long, fetched_at string, line string")
+    drops.withColumn("fetched_at", F.to_timestamp("fetched_at")).write.parquet(str(tmp_path / "card_drops.parquet"))
+    got = [(r.valid_from.day, r.valid_to and r.valid_to.day, r.eur, r.observations)
+           for r in price_history(spark, str(tmp_path)).orderBy("valid_from").collect()]
+    assert got == [(1, 3, 1.5, 2), (3, 4, None, 1), (4, None, 2.0, 1)]
