@@ -24,8 +24,10 @@ def write_version(df: DataFrame, root: str, batch_id: int) -> None:
 def _versions(spark: SparkSession, root: str) -> DataFrame | None:
     try:
         return spark.read.parquet(root)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # nothing written yet
+            return None
+        raise
 
 
 def latest_version(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
