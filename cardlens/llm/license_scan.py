@@ -1,15 +1,15 @@
-"""License notices in documents: MinHash bands find candidate templates, shingles confirm them.
+"""License notices in documents: the runs of words that a text shares with known notices and license texts.
 
-Texts are read in overlapping windows of words. A window and a template become candidates if any band of
-their MinHash signatures agrees. Bands have one hash each and are so many that a window which holds all of
-even the shortest template is found with the stated probability. A candidate counts if the window holds at
-least 80 percent of the template's shingles of five words.
+Every shingle of five words of every template is looked up in an index. A place where a text holds at
+least 80 percent of a template's shingles, in about their order and distance, is a notice. Templates are
+alike, such as those for two versions of a license: of several that fit one place, the best match counts.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,90 +17,149 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardlens.llm.license_texts import TEMPLATES, license_templates
 from cardlens.llm.segments import gram_hashes
 from cardlens.llm.tables import read_documents
 
+__all__ = ["TEMPLATES", "Scanner", "document_licenses", "find_notices"]
+
 SHINGLE = 5
 CONTAINED = 0.8
-FOUND = 0.999
-#: Common notices by SPDX identifier.
-TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "MIT": "Released under the MIT License.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL-2.0": "This program is licensed under the GNU General Public License, version 2.",
-    "LGPL-3.0": "Licensed under the GNU Lesser General Public License, version 3.",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted",
-    "CC-BY-4.0": "Licensed under CC BY 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-}
+#: Words inserted into a notice or left out of it may shift its parts by this share of its length.
+SHIFT = 0.5
 #: Small letters, and white space instead of punctuation.
 FOLD = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256))
+#: Slots of the table that rules out most of a text's shingles.
+SLOTS = 1 << 20
+
+
+def split(text: str | None) -> list[bytes]:
+    return (text or "").encode().translate(FOLD).split()
+
+
+def word_hashes(words: Iterable[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64)
+
 
+class Index(NamedTuple):
+    """Where shingles of one size stand in templates, in the order of their hashes."""
 
-def shingles(text: str | None) -> np.ndarray:
-    words = (text or "").encode().translate(FOLD).split()
-    if len(words) < SHINGLE:
-        return np.empty(0, np.uint64)
-    return gram_hashes(np.array([*map(xxhash.xxh3_64_intdigest, words)], np.uint64), SHINGLE)
+    slots: np.ndarray
+    hashes: np.ndarray
+    template: np.ndarray
+    offset: np.ndarray
+
+    def find(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Place in grams, template and offset in it, for each pair of equal shingles."""
+        near = np.flatnonzero(self.slots[grams & np.uint64(SLOTS - 1)])
+        first = np.searchsorted(self.hashes, grams[near])
+        count = np.searchsorted(self.hashes, grams[near], "right") - first
+        at = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+        return np.repeat(near, count), self.template[at], self.offset[at]
+
+
+class Place(NamedTuple):
+    license: str
+    share: float
+    words: np.ndarray  # places of the words it explains
+
+    def fit(self) -> float:
+        """The words explained, less the more of the template is missing; 0 at the least share."""
+        return len(self.words) * (self.share - CONTAINED)
 
 
 class Scanner:
     """Finds templates in texts."""
 
-    def __init__(self, templates: dict[str, str]):
-        self.names = [name for name, text in templates.items() if len(shingles(text))]
-        self.own = [np.unique(shingles(templates[name])) for name in self.names]
-        self.step = max(map(len, self.own)) + SHINGLE  # a window is two steps, so one window holds all of a notice
-        least = min(map(len, self.own)) * CONTAINED
-        similarity = least / (2 * self.step + min(map(len, self.own)) - least)
-        bands = math.ceil(math.log(1 - FOUND) / math.log(1 - similarity))
-        self.factors = np.random.default_rng(5).integers(0, 1 << 31, bands, np.uint32) * 2 + 1
-        signatures = np.array([self.minima(np.concatenate([own]), np.array([0])) for own in self.own])[:, :, 0]
-        self.bands = [dict() for _ in range(bands)]
-        for k, signature in enumerate(signatures):
-            for band, value in zip(self.bands, signature.tolist()):
-                band.setdefault(value, []).append(k)
-        self.keys = [np.array(sorted(band), np.uint32) for band in self.bands]
-
-    def minima(self, hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """For each band, the least hash from each start to the next."""
-        low = (hashes >> np.uint64(32)).astype(np.uint32)
-        return np.array([np.minimum.reduceat((low * f) ^ (f >> np.uint32(7)), starts) for f in self.factors])
+    def __init__(self, templates: Iterable[tuple[str, str]]):
+        self.names, self.shingle, self.own = [], [], []
+        found: dict[int, list[tuple]] = {}
+        for name, words in dict.fromkeys((name, tuple(split(text))) for name, text in templates):
+            size = SHINGLE
+            if len(words) < size:
+                continue
+            hashes, offset, count = np.unique(gram_hashes(word_hashes(words), size), return_index=True, return_counts=True)
+            once = count == 1 if (count == 1).any() else count > 0  # a shingle that recurs tells no place
+            found.setdefault(size, []).append((hashes[once], np.full(once.sum(), len(self.names)), offset[once]))
+            self.names.append(name)
+            self.shingle.append(size)
+            self.own.append(int(once.sum()))
+        self.least = np.ceil(np.array(self.own) * CONTAINED - 1e-9).astype(np.int64)
+        self.index = {}
+        for size, parts in found.items():
+            hashes, template, offset = map(np.concatenate, zip(*parts))
+            order = np.argsort(hashes, kind="stable")
+            slots = np.zeros(SLOTS, bool)
+            slots[hashes & np.uint64(SLOTS - 1)] = True
+            self.index[size] = Index(slots, hashes[order], template[order], offset[order])
+
+    def places(self, template: int, at: np.ndarray, offset: np.ndarray) -> Iterator[Place]:
+        """Places of one template in one text, from the places of its shingles."""
+        begin = at - offset  # about equal for all shingles of one notice
+        order = np.argsort(begin, kind="stable")
+        begin, at, offset = begin[order], at[order], offset[order]
+        end = np.searchsorted(begin, begin + int(self.own[template] * SHIFT), "right")
+        starts = np.flatnonzero((np.diff(begin, prepend=begin[0] - 1) > 0) & (end - np.arange(len(at)) >= self.least[template]))
+        done = 0
+        for k, i in enumerate(starts.tolist()):
+            if i < done:
+                continue
+            rivals = starts[k:np.searchsorted(starts, end[i])].tolist()
+            held, i = max((len(np.unique(offset[j:end[j]])), j) for j in rivals)
+            if held >= self.least[template]:
+                done = int(end[i])
+                words = np.unique(at[i:done, None] + np.arange(self.shingle[template]))
+                yield Place(self.names[template], held / self.own[template], words)
 
     def scan(self, texts: list[str | None]) -> Iterator[tuple[int, str, float, int]]:
-        """Row, template, contained share and first word of each place where a template is found."""
-        own = [shingles(t) for t in texts]
-        steps = [np.arange(0, len(h), self.step) for h in own]
-        rows = np.repeat(np.arange(len(own)), [len(s) for s in steps])
-        if not len(rows):
+        """Row, license, contained share and first word of each notice."""
+        words = [split(t) for t in texts]
+        hashes = word_hashes(chain.from_iterable(words))
+        ends = np.cumsum([len(w) for w in words])
+        hits = []
+        for size, index in self.index.items():
+            if len(hashes) >= size:
+                at, template, offset = index.find(gram_hashes(hashes, size))
+                row = np.searchsorted(ends, at, "right")
+                inside = at + size <= ends[row]
+                hits.append([x[inside] for x in (row, template, at, offset)])
+        if not hits:
             return
-        sizes = np.array([len(h) for h in own])
-        blocks = self.minima(np.concatenate(own), np.concatenate([s + b for s, b in zip(steps, np.cumsum(sizes) - sizes)]))
-        place = np.concatenate(steps)
-        follows = np.append(rows[1:] == rows[:-1], False)
-        candidates = set()
-        for signature, keys, band in zip(blocks, self.keys, self.bands):
-            window = np.where(follows, np.minimum(signature, np.roll(signature, -1)), signature)
-            near = np.flatnonzero(keys[np.minimum(np.searchsorted(keys, window), len(keys) - 1)] == window)
-            candidates.update((w, k) for w in near.tolist() for k in band[int(window[w])])
-        for w, k in sorted(candidates):
-            start = int(place[w])
-            held = np.isin(own[rows[w]][start:start + 2 * self.step], self.own[k])
-            share = len(np.unique(own[rows[w]][start:start + 2 * self.step][held])) / len(self.own[k])
-            if share >= CONTAINED:
-                yield int(rows[w]), self.names[k], share, start + int(held.argmax())
-
-
-def find_notices(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", templates: dict[str, str] = TEMPLATES) -> DataFrame:
+        row, template, at, offset = map(np.concatenate, zip(*hits))
+        _, group, count = np.unique(row * len(self.names) + template, return_inverse=True, return_counts=True)
+        enough = np.flatnonzero(count[group] >= self.least[template])
+        enough = enough[np.argsort(group[enough], kind="stable")]
+        found: dict[int, list[Place]] = {}
+        for own in np.split(enough, np.flatnonzero(np.diff(group[enough])) + 1) if len(enough) else ():
+            found.setdefault(int(row[own[0]]), []).extend(self.places(int(template[own[0]]), at[own], offset[own]))
+        for k, places in found.items():
+            begin = int(ends[k]) - len(words[k])
+            for place in best(places, begin, len(words[k])):
+                yield k, place.license, place.share, int(place.words[0]) - begin
+
+
+def best(places: list[Place], begin: int, size: int) -> Iterator[Place]:
+    """Of places that explain the same words, the best match."""
+    taken = np.zeros(size, bool)
+    for place in sorted(places, key=lambda p: (-round(p.fit(), 6), -p.share, p.license)):
+        own = place.words - begin
+        if 2 * taken[own].sum() <= len(own):
+            taken[own] = True
+            yield place
+
+
+def find_notices(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", templates: Iterable[tuple[str, str]] | dict[str, str] | None = None
+) -> DataFrame:
     """For each document and license found in it: how often, the best contained share and the first word.
 
-    Texts that are null or shorter than a shingle have none; rows of equal id count as one document.
+    templates are pairs of license and text, or a dict of them; the known ones if not given. Null texts have
+    no notices; rows of equal id count as one document.
     """
+    known = license_templates() if templates is None else templates
+    scanner = Scanner(known.items() if isinstance(known, dict) else known)
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scanner = Scanner(templates)
         for batch in batches:
             for start in range(0, len(batch), 500):
                 part = batch.slice(start, 500)

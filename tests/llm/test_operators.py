@@ -128,6 +128,24 @@ def test_notices_are_found_anywhere(spark):
     assert best == dict(enumerate(license_scan.TEMPLATES))
 
 
+def licenses_in(*texts: str) -> list[list[str]]:
+    scanner = license_scan.Scanner(license_scan.license_templates())
+    found = [*scanner.scan([f"one two {t} three four" for t in texts])]
+    return [[license for row, license, *_ in found if row == k] for k in range(len(texts))]
+
+
+def test_full_texts_headers_and_wordings_name_their_license():
+    texts = dict(t for t in license_scan.license_templates() if len(t[1]) > 600)
+    assert len(texts) > 20 and licenses_in(*texts.values()) == [[name] for name in texts]
+    header = ("{} is free software; you can redistribute it and/or modify it under the terms of the {} as published by the "
+              "Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    assert licenses_in(
+        "Licensed under the MIT License", "This work is licensed under the GNU General Public License, version 2.",
+        header.format("This program", "GNU General Public License", 3), header.format("Cardlens", "GNU General Public License", 2),
+        header.format("This library", "GNU Lesser General Public License", 2.1), "It runs under the MIT programme.",
+    ) == [["MIT"], ["GPL-2.0"], ["GPL-3.0"], ["GPL-2.0"], ["LGPL-2.1"], []]
+
+
 def test_quality_counts_and_verdict(spark):
     draw = random.Random(2)
     common = "the of and to in is it that for on".split()
