@@ -1,6 +1,6 @@
 """License notices in documents: the runs of words that a text shares with known notices and license texts.
 
-Every shingle of five words of every template is looked up in an index. A place where a text holds at
+Every shingle of five words of every template is looked up in an index; a shorter template is one shingle. A place where a text holds at
 least 80 percent of a template's shingles, in about their order and distance, is a notice. Templates are
 alike, such as those for two versions of a license: of several that fit one place, the best match counts.
 """
@@ -75,8 +75,8 @@ class Scanner:
         self.names, self.shingle, self.own = [], [], []
         found: dict[int, list[tuple]] = {}
         for name, words in dict.fromkeys((name, tuple(split(text))) for name, text in templates):
-            size = SHINGLE
-            if len(words) < size:
+            size = min(SHINGLE, len(words))
+            if not size:
                 continue
             hashes, offset, count = np.unique(gram_hashes(word_hashes(words), size), return_index=True, return_counts=True)
             once = count == 1 if (count == 1).any() else count > 0  # a shingle that recurs tells no place

@@ -63,6 +63,17 @@ HEADERS = [
     ("LicenseRef-BSD", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
     ("CC0-1.0", "creativecommons.org/publicdomain/zero/1.0"),
+    ("MIT", "MIT licensed"),
+    ("MIT", "2.0 or MIT license"),
+    ("MIT", "2.0 or the MIT license"),
+    ("Apache-2.0", "either of Apache License, Version 2.0"),
+    ("Apache-2.0", "MIT OR Apache-2.0"),
+    ("CC0-1.0", "No rights reserved"),
+    ("LicenseRef-All-Rights-Reserved", "All rights reserved"),
+    ("LicenseRef-All-Rights-Reserved", "Alle Rechte vorbehalten"),
+    ("LicenseRef-All-Rights-Reserved", "Todos los derechos reservados"),
+    ("LicenseRef-All-Rights-Reserved", "Reservados todos los derechos"),
+    ("LicenseRef-All-Rights-Reserved", "Tous droits réservés"),
     ("LicenseRef-Public-Domain", "released into the public domain"),
     ("LicenseRef-Public-Domain", "dedicated to the public domain"),
     ("LicenseRef-Public-Domain", "placed in the public domain"),

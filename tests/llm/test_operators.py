@@ -146,6 +146,12 @@ def test_full_texts_headers_and_wordings_name_their_license():
     ) == [["MIT"], ["GPL-2.0"], ["GPL-3.0"], ["GPL-2.0"], ["LGPL-2.1"], []]
 
 
+def test_notices_shorter_than_a_shingle_are_found():
+    assert licenses_in("All rights reserved.", "MIT licensed", "SPDX-License-Identifier: MIT", "Available under the GPLv3.", "all rights") == [
+        ["LicenseRef-All-Rights-Reserved"], ["MIT"], ["MIT"], ["GPL-3.0"], []]
+    assert [*license_scan.Scanner([("x", "all mine")]).scan(["all", "mine all", "all mine"])] == [(2, "x", 1.0, 0)]
+
+
 def test_quality_counts_and_verdict(spark):
     draw = random.Random(2)
     common = "the of and to in is it that for on".split()
