@@ -139,12 +139,14 @@ class Scanner:
 
 
 def best(places: list[Place], begin: int, size: int) -> Iterator[Place]:
-    """Of places that explain the same words, the best match."""
+    """Of places that explain the same words, the best match; of one license's that overlap, too."""
     taken = np.zeros(size, bool)
+    spans: dict[str, np.ndarray] = {}
     for place in sorted(places, key=lambda p: (-round(p.fit(), 6), -p.share, p.license)):
         own = place.words - begin
-        if 2 * taken[own].sum() <= len(own):
-            taken[own] = True
+        span = spans.setdefault(place.license, np.zeros(size, bool))
+        if 2 * taken[own].sum() <= len(own) and not span[own[0]:own[-1] + 1].any():
+            taken[own] = span[own[0]:own[-1] + 1] = True
             yield place
 
 

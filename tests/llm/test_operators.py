@@ -152,6 +152,19 @@ def test_notices_shorter_than_a_shingle_are_found():
     assert [*license_scan.Scanner([("x", "all mine")]).scan(["all", "mine all", "all mine"])] == [(2, "x", 1.0, 0)]
 
 
+def test_each_notice_counts_once(spark):
+    """Close together, far apart, and with words put into a license text."""
+    notice, far = "Released under the MIT License.", " ".join(f"w{k}" for k in range(100))
+    text = dict(license_scan.license_templates())["GPL-2.0"].split()
+    longer = " ".join([*text[:900], *"which is under the terms of the GNU General Public License version 2 as you know".split(), *text[900:]])
+    rows = [(1, f"{notice} {notice} and {notice}"), (2, f"{notice} {far} {notice}"), (3, longer), (4, f"{longer} {longer}")]
+    rows += [(10 + k, f"{' '.join(far.split()[:k])} {license_scan.TEMPLATES['MPL-2.0']}") for k in range(60)]
+    found = license_scan.find_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    places = {r.doc_id: (r.license, r.places) for r in found}
+    assert len(found) == len(rows) and {places.pop(k) for k in range(10, 70)} == {("MPL-2.0", 1)}
+    assert places == {1: ("MIT", 3), 2: ("MIT", 2), 3: ("GPL-2.0", 1), 4: ("GPL-2.0", 2)}
+
+
 def test_quality_counts_and_verdict(spark):
     draw = random.Random(2)
     common = "the of and to in is it that for on".split()
