@@ -1,11 +1,13 @@
 """Quality rules: counts that show junk, and the distance of a text from its language's usual make-up.
 
 Two histograms describe a text: the classes of its characters, and its most common function words.
-Every language's reference is the sum over all its documents that pass the counts. A text is kept if
-for some language both Jensen-Shannon distances are small. Each histogram has a least length, below
-which it says too little and is not compared.
+A language's reference holds the median shares of its documents that pass the counts, so a minority of
+junk does not move it. A text is kept if for some language both Jensen-Shannon distances are small. Each
+histogram has a least length, below which it says too little and is not compared.
 
-A null text counts as an empty one. A null language has a reference of its own.
+Languages with few documents, and labels whose usual text is not made of letters, have no reference; their
+texts and those without a language are compared with the others'. If no language has one, that of all
+documents together serves. A null text counts as an empty one.
 """
 
 from __future__ import annotations
@@ -29,6 +31,14 @@ MOST_REPEATED = 50
 #: Largest distances of a kept text, and the least characters and words for which they count.
 MOST_CHARS, MOST_WORDS = 0.2, 0.28
 LEAST_CHARS_SEEN, LEAST_WORDS_SEEN = 200, 100
+#: A reference rests on this many documents at least.
+LEAST_DOCUMENTS = 30
+#: Labels that name no language.
+UNKNOWN = ("", "und", "unknown")
+#: Shares are counted in steps of their square root, which are finer for small ones.
+STEPS = 1000
+#: Tables of that many languages are kept before a task sends them on.
+MOST_TABLES = 64
 #: Function words of English, German, Spanish and French.
 FUNCTION_WORDS = """
 the of and to in is it that was for on are as with be by this at from or an
@@ -96,24 +106,50 @@ def distance(a: np.ndarray, b: np.ndarray) -> float:
 
 
 def references(docs: DataFrame, text: str = "text", lang: str = "lang") -> list[tuple[np.ndarray, np.ndarray]]:
-    """The summed histograms of each language's documents that pass the counts."""
-    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict = {}
+    """The median shares of characters and words in each well-filled language's documents that pass the counts."""
+    width = 7 + len(PLACES) + 1
+    places = np.arange(width)
+
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables: dict[str | None, np.ndarray] = {}
+
+        def flush() -> pa.RecordBatch:
+            if tables:
+                tables[None] = sum(tables.values())  # all documents together
+            found = [(name, *np.nonzero(own), own[own > 0]) for name, own in tables.items()]
+            tables.clear()
+            names = [name for name, place, *_ in found for _ in range(len(place))]
+            columns = [np.concatenate([own[k] for own in found]) if found else [] for k in (1, 2, 3)]
+            return pa.RecordBatch.from_arrays(
+                [pa.array(names, pa.string()), *(pa.array(c, pa.int64()) for c in columns)], ["lang", "place", "step", "n"])
+
         for batch in batches:
             for name, own in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
                 found = profile(own)
                 if not fails_counts(found.counts):
-                    total[name] = total.get(name, 0) + np.concatenate([found.chars, found.words])
-        rows = [(name, k, int(n)) for name, own in total.items() for k, n in enumerate(own)]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(zip(*rows) if rows else ([], [], []), (pa.string(), pa.int32(), pa.int64()))],
-            ["lang", "place", "n"])
+                    name = (name or "").strip().lower()
+                    if name not in tables:
+                        if len(tables) >= MOST_TABLES:
+                            yield flush()
+                        tables[name] = np.zeros((width, STEPS + 1), np.int64)
+                    shares = np.concatenate([found.chars / found.chars.sum(), found.words / found.words.sum()])
+                    tables[name][places, np.rint(np.sqrt(shares) * STEPS).astype(int)] += 1
+        yield flush()
 
     rows = (docs.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text"))
-            .mapInArrow(sums, "lang string, place int, n long").groupBy("lang", "place").agg(F.sum("n").alias("n")))
-    table = rows.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("place", "n"))).alias("own"))
-    found = [np.array([x.n for x in r.own]) for r in table.orderBy("lang").collect()]
-    return [(own[:7], own[7:]) for own in found]
+            .mapInArrow(counts, "lang string, place long, step long, n long")
+            .groupBy("lang", "place").agg(F.expr("percentile(step, 0.5, n)").alias("step"), F.sum("n").alias("documents")))
+    usual = rows.where(F.col("lang").isNull() | (F.col("documents") >= LEAST_DOCUMENTS) & ~F.col("lang").isin(*UNKNOWN))
+    table = usual.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("place", "step"))).alias("own"))
+    found = {r.lang: np.array([(x.step / STEPS) ** 2 for x in r.own]) for r in table.orderBy("lang").collect()}
+    together = found.pop(None, None)
+    known = [(own[:7], own[7:]) for own in found.values() if mostly_letters(own[:7])]
+    return known or ([] if together is None else [(together[:7], together[7:])])
+
+
+def mostly_letters(chars: np.ndarray) -> bool:
+    """Whether letters are over half of what is not white space."""
+    return 2 * (chars[1] + chars[2] + chars[6]) > chars[1:].sum()
 
 
 def distances(found: Profile, known: list[tuple[np.ndarray, np.ndarray]]) -> tuple[float, float]:

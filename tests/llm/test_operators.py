@@ -179,6 +179,18 @@ def test_quality_counts_and_verdict(spark):
     assert (found[5].n_dup_lines, found[5].word_chars, found[5].n_symbols) == (1, 5, 1)
 
 
+def test_labels_full_of_junk_approve_none(spark):
+    """The junk is made up: words of symbols and digits under a null, a rare and a large label."""
+    draw = random.Random(4)
+    common = "the of and to in is it that for on".split()
+    prose = lambda: " ".join(draw.choice([*common, "".join(draw.choices("abcdefgh", k=6))]) for _ in range(300))
+    junk = lambda: " ".join(f"x{draw.randrange(10 ** 6)}$$$" for _ in range(200))
+    rows = [(1, prose(), "en") for _ in range(60)] + [(2, prose(), lang) for lang in (None, "rare")]
+    rows += [(3, junk(), lang) for lang in ("en", "rare", *[None] * 40, *["large"] * 40)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert all(r.quality.kept == (r.doc_id < 3) for r in quality.with_quality(table).collect())
+
+
 def test_toxicity_on_held_out_documents(spark):
     """The insults are made-up words."""
     draw = random.Random(1)
