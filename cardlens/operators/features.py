@@ -15,7 +15,7 @@ color       `color_<c>` per mana colour in `colors`
 identity    `identity_<c>` per mana colour in `color_identity`
 keyword     `keyword_<v>` per learned top-K keyword
 type        `types_<v>` per learned top-K type-line token
-legality    `legality_<f>` per format of the `legalities` record: exactly 'legal'
+legality    `legality_<f>` per format of the `legalities` record or map: exactly 'legal'
 ==========  ===================================================================
 
 `CatalogFeatures` is an Estimator: `fit` learns every constant (means and all
@@ -132,11 +132,17 @@ def learn_constants(df: DataFrame, top_k: Mapping[str, int], least: Mapping[str,
         stats.unpersist()
 
 
-def struct_fields(df: DataFrame, name: str) -> list[str]:
+def field_names(df: DataFrame, name: str) -> list[str]:
+    """The fields of a record column, or every name that a map column has in any row, in order.
+
+    A map's names are counted in one pass; they become features, so they must fit in memory.
+    """
     dtype = df.schema[name].dataType
-    if not isinstance(dtype, T.StructType):
-        raise TypeError(f"column {name!r} must be a struct, found {dtype.simpleString()}")
-    return dtype.fieldNames()
+    if isinstance(dtype, T.StructType):
+        return dtype.fieldNames()
+    if isinstance(dtype, T.MapType):
+        return sorted(r[0] for r in df.select(F.explode(F.map_keys(name))).distinct().collect())
+    raise TypeError(f"column {name!r} must be a struct or a map, found {dtype.simpleString()}")
 
 
 # ---------------------------------------------------------------------------
@@ -250,7 +256,7 @@ class CatalogFeatures(Estimator, _CatalogFeaturesParams, DefaultParamsWritable,
             typeTokens=[v for v, _ in vocab["type_token"]],
             typeTokenCounts=[float(n) for _, n in vocab["type_token"]],
             rarities=[v for v, _ in vocab["rarity"]], rarityCounts=[float(n) for _, n in vocab["rarity"]],
-            formats=struct_fields(dataset, "legalities"),
+            formats=field_names(dataset, "legalities"),
         )
         return model
 

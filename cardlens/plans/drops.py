@@ -24,7 +24,7 @@ from cardlens.session import fresh_path
 from cardlens.sources.bulk_lines import (
     BAD, RECORD, classify_lines, dedupe_lines, quarantine_of, records_of, without_brackets,
 )
-from cardlens.sources.schema import LINE_COLUMNS, PRICE_FIELDS
+from cardlens.sources.schema import CARD_COLUMNS, CARD_SCHEMA, LINE_COLUMNS, PRICE_FIELDS
 from cardlens.sources.tables import read_cards, read_drop_lines, read_manifests
 
 
@@ -34,12 +34,13 @@ class LoadedDrops:
 
     path: str
     schema: StructType
+    fields: tuple[str, ...] = CARD_COLUMNS
 
     def table(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(self.schema).parquet(self.path)
 
     def records(self, spark: SparkSession) -> DataFrame:
-        return records_of(self.table(spark))
+        return records_of(self.table(spark), self.fields)
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
         return quarantine_of(self.table(spark))
@@ -50,20 +51,20 @@ def classified_lines(spark: SparkSession, folder: str) -> DataFrame:
     return classify_lines(dedupe_lines(read_drop_lines(spark, folder)))
 
 
-def load_lines(classified: DataFrame, path: str) -> LoadedDrops:
+def load_lines(classified: DataFrame, path: str, fields: tuple[str, ...] = CARD_COLUMNS) -> LoadedDrops:
     """Write classified lines to one table partitioned by outcome.
 
-    A filter on the outcome would parse each line again, so leave brackets out before classifying.
     A record keeps no raw text; a bad line keeps its text and reason.
     """
     out = classified.withColumn("line", F.when(F.col("outcome") == BAD, F.col("line")))
     out.write.partitionBy("outcome").parquet(path)
-    return LoadedDrops(path, out.schema)
+    return LoadedDrops(path, out.schema, fields)
 
 
-def load_drops(spark: SparkSession, folder: str) -> LoadedDrops:
+def load_drops(spark: SparkSession, folder: str, schema: StructType = CARD_SCHEMA) -> LoadedDrops:
+    """Load the download lines of a folder as records of `schema` and bad lines."""
     lines = without_brackets(dedupe_lines(read_drop_lines(spark, folder)))
-    return load_lines(classify_lines(lines), fresh_path(spark, "drop-load"))
+    return load_lines(classify_lines(lines, schema=schema), fresh_path(spark, "drop-load"), tuple(schema.names))
 
 
 def record_columns(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
@@ -83,7 +84,10 @@ def catalog_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Download lines that are neither records nor brackets, with the reason each failed."""
-    return load_drops(spark, folder).quarantine(spark)
+    bad = quarantine_of(classified_lines(spark, folder))
+    path = fresh_path(spark, "quarantine")
+    bad.write.parquet(path)
+    return spark.read.schema(bad.schema).parquet(path)
 
 
 def drop_counts(classified: DataFrame) -> DataFrame:

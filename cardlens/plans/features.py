@@ -85,7 +85,7 @@ def type_flags(spark: SparkSession, folder: str, k: int = TYPE_TOKEN_TOP_K) -> D
 def legality_flags(spark: SparkSession, folder: str) -> DataFrame:
     """For each eligible card and format, whether its status is exactly 'legal'."""
     cards = eligible_cards(spark, folder)
-    formats = feat.struct_fields(cards, "legalities")
+    formats = feat.field_names(cards, "legalities")
     rows = F.array(*[
         F.struct(F.lit(f).alias("format"), F.lit(i).alias("position"), expr.alias("is_legal"))
         for i, (f, (_, expr)) in enumerate(zip(formats, feat.legality_features(formats)))
@@ -144,7 +144,11 @@ def feature_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_table(spark: SparkSession, folder: str) -> DataFrame:
     """One row per eligible card and named feature, with the price label."""
-    cards, model = fitted_features(spark, folder)
+    return named_features(*fitted_features(spark, folder))
+
+
+def named_features(cards: DataFrame, model: feat.CatalogFeaturesModel) -> DataFrame:
+    """Each card's features by name: id, price, feature, value."""
     names = F.array(*[F.lit(s.column) for s in model.slots()])
     values = model.with_feature_array(cards.select("id", "price", *_inputs()), "__v")
     return (values.select("id", "price", F.posexplode("__v").alias("__slot", "value"))

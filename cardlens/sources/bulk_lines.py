@@ -16,37 +16,32 @@ The reason is worked out only for lines that fail, so good lines are parsed once
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardlens.sources.json_fit import fits, open_texts
 from cardlens.sources.schema import CARD_COLUMNS, CARD_SCHEMA, LINE_COLUMNS
 
 _CORRUPT = "_corrupt"
-# A line is parsed as the only element of an array with a field behind it: Spark's parser stops
-# after the first complete value, so text after a line's object would else go unnoticed.
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
+                  "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def _parse_schema(schema: T.StructType) -> T.StructType:
-    fields = [T.StructField("id", T.VariantType()) if f.name == "id" else f for f in schema]
+    """A line as the only element of an array with a field behind it.
+
+    Spark's parser stops after the first complete value, so text after a line's object would else go unnoticed.
+    """
     return T.StructType([
-        T.StructField("lines", T.ArrayType(T.StructType(fields))),
+        T.StructField("lines", T.ArrayType(open_texts(schema))),
         T.StructField("end", T.IntegerType()),
         T.StructField(_CORRUPT, T.StringType()),
     ])
 
 
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
-                  "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
-
-def _nested_text(schema: T.StructType) -> str:
-    """A pattern for objects and arrays in text fields, which Spark would read as their JSON text."""
-    names = "|".join(re.escape(f.name) for f in schema if f.dataType == T.StringType())
-    return rf'"({names})"\s*:\s*[\{{\[]'
-
-
 RECORD = "record"
 BAD = "bad"
 SKIP = "skip"
@@ -59,23 +54,32 @@ def clean_line(line: Column) -> Column:
     return F.regexp_replace(trimmed, r",\z", "")
 
 
+def _kept(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """df with `value` as a column that is worked out once, before any filter or column that uses it.
+
+    Spark would copy the expression of a plain column into every later filter.
+    """
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
 def classify_lines(lines: DataFrame, keep: Sequence[str] = (), schema: T.StructType = CARD_SCHEMA) -> DataFrame:
     """Add `outcome` (record, bad or skip), `reason` (bad lines only) and the columns of `schema`.
 
-    The schema says which fields a record has and must name a text field `id`.
+    The schema says which fields a record has, at any depth, and must name a text field `id`.  Fields
+    that it lacks are ignored; `json_fit` says what fits those that it has.
 
     `lines` has drop_id, line_no, fetched_at and line, and the `keep` columns are
-    carried along.  Card columns are null on lines that are not records.
+    carried along.  The schema's columns are null on lines that are not records.
     """
     text = F.col("__text")
     whole = F.concat(F.lit('{"lines":['), text, F.lit('],"end":1}'))
+    skip = text.isin("[", "]", "")
     parsed = F.col("__p.lines")[0]
     alone = (F.size("__p.lines") == 1) & F.col("__p.end").isNotNull() & F.col(f"__p.{_CORRUPT}").isNull()
-    id_type = F.schema_of_variant(parsed.getField("id"))
-    skip = text.isin("[", "]", "")
     is_record = F.coalesce(
-        text.startswith("{") & alone & (id_type == F.lit("STRING")) & ~text.rlike(_nested_text(schema)),
-        F.lit(False))
+        text.startswith("{") & alone & (F.schema_of_variant(parsed.getField("id")) == F.lit("STRING"))
+        & fits(parsed, schema), F.lit(False))
+    outcome = F.when(skip, F.lit(SKIP)).when(is_record, F.lit(RECORD)).otherwise(F.lit(BAD))
     checked = F.try_parse_json(whole)
     single = F.try_variant_get(checked, "$.end", "int").isNotNull() & F.try_variant_get(checked, "$.lines[1]", "variant").isNull()
     value = F.when(single, F.try_variant_get(checked, "$.lines[0]", "variant"))
@@ -84,21 +88,14 @@ def classify_lines(lines: DataFrame, keep: Sequence[str] = (), schema: T.StructT
                .when(~F.schema_of_variant(value).startswith("OBJECT"), F.lit("not_object"))
                .when(F.coalesce(value_id_type != F.lit("STRING"), F.lit(True)), F.lit("no_id"))
                .otherwise(F.lit("bad_field")))
-    outcome = F.when(skip, F.lit(SKIP)).when(is_record, F.lit(RECORD)).otherwise(F.lit(BAD))
-    staged = (lines.select(*LINE_COLUMNS, "line", *keep, clean_line(F.col("line")).alias("__text"))
-                   .withColumn("__p", F.when(~F.col("__text").isin("[", "]", ""),
-                                             F.from_json(whole, _parse_schema(schema), _PARSE_OPTIONS)))
-                   .withColumn("outcome", outcome))
-    card_cols = [
-        F.when(F.col("outcome") == RECORD,
-               F.try_variant_get(parsed.getField("id"), "$", "string") if c == "id" else parsed.getField(c)
-               ).alias(c)
-        for c in schema.names
-    ]
-    return staged.select(
+    cleaned = lines.select(*LINE_COLUMNS, "line", *keep, clean_line(F.col("line")).alias("__text"))
+    read = _kept(cleaned, "__p", F.when(~skip, F.from_json(whole, _parse_schema(schema), _PARSE_OPTIONS)))
+    judged = _kept(read, "outcome", outcome)
+    record = F.when(F.col("outcome") == RECORD, parsed)
+    return judged.select(
         *LINE_COLUMNS, "line", *keep, "outcome",
         F.when(F.col("outcome") == BAD, reason).alias("reason"),
-        *card_cols,
+        *[record.getField(f.name).cast(f.dataType).alias(f.name) for f in schema],
     )
 
 
@@ -112,9 +109,9 @@ def dedupe_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(["drop_id", "line_no"])
 
 
-def records_of(classified: DataFrame) -> DataFrame:
-    """Record lines as catalog rows plus their drop_id, line_no and fetched_at."""
-    return classified.where(F.col("outcome") == RECORD).select(*CARD_COLUMNS, *LINE_COLUMNS)
+def records_of(classified: DataFrame, columns: Sequence[str] = CARD_COLUMNS) -> DataFrame:
+    """Record lines as rows of the schema's columns plus their drop_id, line_no and fetched_at."""
+    return classified.where(F.col("outcome") == RECORD).select(*columns, *LINE_COLUMNS)
 
 
 def quarantine_of(classified: DataFrame) -> DataFrame:

@@ -31,6 +31,19 @@ LINES = {
     '{"id":"a","cmc":"NaN"}': "bad_field",
     '{"id":"a","name":{"x":1}}': "bad_field",
     '{"id":"a","name":["x"]}': "bad_field",
+    '{"id":"a","related":{"artist":["x","y"]}}': None,
+    '{"id":"a","related":{"name":{"x":1}},"prices":{"eur":"1","other":["x"]}}': None,
+    '{"id":"a","name":"\\"artist\\": [x]","flavor_text":"[1]"}': None,
+    '{"id":"a","keywords":[null,"x"],"prices":{"eur":null},"card_faces":[null,{"name":"x"}]}': None,
+    '{"id":"a","prices":{"eur":["1"]}}': "bad_field",
+    '{"id":"a","prices":{"eur":{"x":1}}}': "bad_field",
+    '{"id":"a","keywords":[{"x":1}]}': "bad_field",
+    '{"id":"a","colors":[["W"]]}': "bad_field",
+    '{"id":"a","card_faces":[{"name":"x"},{"name":["y"]}]}': "bad_field",
+    '{"id":"a","card_faces":["x"]}': "bad_field",
+    '{"id":"a","legalities":"legal"}': "bad_field",
+    '{"id":"a","digital":"true"}': "bad_field",
+    '{"id":["a"]}': "no_id",
 }
 
 
@@ -47,7 +60,7 @@ def test_only_whole_objects_are_records(spark):
 def test_streams_read_part_files(spark, tmp_path, files):
     rows(spark, LINES).repartition(files).write.parquet(f"{tmp_path}/card_drops.parquet")
     counts = jobs.stream_drop_counts(spark, str(tmp_path)).first()
-    assert (counts["lines"], counts["records"], counts["distinct_ids"]) == (len(LINES), 2, 1)
+    assert (counts["lines"], counts["records"], counts["distinct_ids"]) == (len(LINES), list(LINES.values()).count(None), 1)
 
 
 def test_a_missing_stream_table_is_an_error(spark, tmp_path):
