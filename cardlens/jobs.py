@@ -6,12 +6,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardlens.plans import drops, evaluation, exploration, features, model, open_fields, pricing, vocabulary
+from cardlens.plans import comparison, drops, evaluation, exploration, features, model, open_fields, pricing, vocabulary
 from cardlens.streaming import jobs as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (exploration, vocabulary, features, evaluation, model, pricing, drops, open_fields, streams)
+_MODULES = (exploration, vocabulary, features, evaluation, model, comparison, pricing, drops, open_fields, streams)
 
 
 def _is_job(name: str, fn) -> bool:
