@@ -192,23 +192,38 @@ def daily_prices_batch(root: str) -> Callable[[SparkSession, DataFrame, int], No
     return per_batch
 
 
-def catalog_merge_batch(root: str, initial: DataFrame) -> Callable[[SparkSession, DataFrame, int], None]:
+#: Rows of the first catalog in a bucket, about: what one changed card makes a batch write again.
+ROWS_PER_BUCKET = 100_000
+
+
+def catalog_merge_batch(root: str, initial: DataFrame,
+                        rows_per_bucket: int = ROWS_PER_BUCKET) -> Callable[[SparkSession, DataFrame, int], None]:
     """Upsert each batch's records into the catalog, starting from `initial`, and set its bad
     lines aside.
 
-    Each batch writes a new catalog version (`<root>/catalog`) from the previous one and
-    its bad lines (`<root>/quarantine`), both under its batch id, so a batch that runs
-    again rebuilds the same versions; a late download never beats a newer version.
+    The catalog (`<root>/catalog`) is split into buckets by id.  The first batch writes all of
+    them, later ones only those that their records fall into; the bad lines go to
+    `<root>/quarantine`.  Both are written under the batch id, so a batch that runs again
+    rebuilds the same versions; a late download never beats a newer version.  Older versions
+    of a bucket stay on disk.
     """
     catalog_root, quarantine_root = f"{root}/catalog", f"{root}/quarantine"
 
     def per_batch(spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        previous = versioned.latest_version(spark, catalog_root, before=batch_id)
-        current = initial if previous is None else previous
         versioned.write_version(quarantine_of(batch), quarantine_root, batch_id)
-        merged = merge_records(current, records_of(batch), keep_line_no=True)
-        versioned.write_version(merged, catalog_root, batch_id)
+        records = records_of(batch)
+        latest = versioned.latest_buckets(spark, catalog_root, before=batch_id)
+        if latest is None:
+            buckets, current = initial.count() // rows_per_bucket + 1, initial
+        else:
+            buckets = latest[0]
+            touched = [r.bucket for r in records.select(versioned.bucket_of("id", buckets).alias("bucket")).distinct().collect()]
+            current = versioned.read_buckets(spark, catalog_root, latest, touched)
+            current = initial.limit(0) if current is None else current
+        if latest is None or touched:
+            merged = merge_records(current, records, keep_line_no=True)
+            versioned.write_buckets(merged, catalog_root, batch_id, "id", buckets)
         batch.unpersist()
 
     return per_batch

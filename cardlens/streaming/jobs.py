@@ -65,12 +65,13 @@ def daily_prices_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 
 def merged_catalog_table(spark: SparkSession, paths: StreamPaths, initial: DataFrame) -> DataFrame:
-    out = versioned.latest_version(spark, f"{paths.output}/catalog")
-    if out is None:
+    root = f"{paths.output}/catalog"
+    latest = versioned.latest_buckets(spark, root)
+    if latest is None:
         return merge_records(initial, initial.limit(0).select(
             *CARD_COLUMNS, F.lit(None).cast("long").alias("drop_id"),
             F.lit(None).cast("long").alias("line_no"), F.lit(None).cast("timestamp").alias("fetched_at")))
-    return out.select(*CARD_COLUMNS, *VERSION_COLUMNS)
+    return versioned.read_buckets(spark, root, latest).select(*CARD_COLUMNS, *VERSION_COLUMNS)
 
 
 def merge_quarantine_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
