@@ -5,9 +5,10 @@ A language's reference holds the median shares of its documents that pass the co
 junk does not move it. A text is kept if for some language both Jensen-Shannon distances are small. Each
 histogram has a least length, below which it says too little and is not compared.
 
-Languages with few documents, and labels whose usual text is not made of letters, have no reference; their
-texts and those without a language are compared with the others'. If no language has one, that of all
-documents together serves. A null text counts as an empty one.
+Languages with few documents, and labels whose usual text is not made of letters, have no reference. Nothing
+is known of how their texts should look, so these are only held to be made of letters mostly. Texts without a
+language are compared with all references, or with that of all documents together if no language has one. A
+null text counts as an empty one.
 """
 
 from __future__ import annotations
@@ -105,8 +106,15 @@ def distance(a: np.ndarray, b: np.ndarray) -> float:
     return float(np.sqrt(max(0.0, parts / 2)))
 
 
-def references(docs: DataFrame, text: str = "text", lang: str = "lang") -> list[tuple[np.ndarray, np.ndarray]]:
-    """The median shares of characters and words in each well-filled language's documents that pass the counts."""
+def label(lang: str | None) -> str:
+    return (lang or "").strip().lower()
+
+
+def references(docs: DataFrame, text: str = "text", lang: str = "lang") -> dict[str | None, tuple[np.ndarray, np.ndarray]]:
+    """The median shares of characters and words in each well-filled language's documents that pass the counts.
+
+    If no language is well filled, the shares of all documents together stand under None.
+    """
     width = 7 + len(PLACES) + 1
     places = np.arange(width)
 
@@ -127,7 +135,7 @@ def references(docs: DataFrame, text: str = "text", lang: str = "lang") -> list[
             for name, own in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
                 found = profile(own)
                 if not fails_counts(found.counts):
-                    name = (name or "").strip().lower()
+                    name = label(name)
                     if name not in tables:
                         if len(tables) >= MOST_TABLES:
                             yield flush()
@@ -143,8 +151,8 @@ def references(docs: DataFrame, text: str = "text", lang: str = "lang") -> list[
     table = usual.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("place", "step"))).alias("own"))
     found = {r.lang: np.array([(x.step / STEPS) ** 2 for x in r.own]) for r in table.orderBy("lang").collect()}
     together = found.pop(None, None)
-    known = [(own[:7], own[7:]) for own in found.values() if mostly_letters(own[:7])]
-    return known or ([] if together is None else [(together[:7], together[7:])])
+    known = {name: (own[:7], own[7:]) for name, own in found.items() if mostly_letters(own[:7])}
+    return known or ({} if together is None else {None: (together[:7], together[7:])})
 
 
 def mostly_letters(chars: np.ndarray) -> bool:
@@ -162,20 +170,25 @@ def distances(found: Profile, known: list[tuple[np.ndarray, np.ndarray]]) -> tup
 def with_quality(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
     """docs with `quality`: the counts, base_failed, both distances and kept."""
     known = references(docs, text, lang)
+    measures = list(known.values())
 
     @F.pandas_udf(", ".join(f"{c} long" for c in COUNTS)
                   + ", base_failed boolean, char_distance double, word_distance double, kept boolean")
-    def judge(texts: pd.Series) -> pd.DataFrame:
+    def judge(texts: pd.Series, langs: pd.Series) -> pd.DataFrame:
         def rows() -> Iterator[tuple]:
-            for own in texts:
+            for own, name in zip(texts, map(label, langs)):
                 found = profile(own)
                 failed = fails_counts(found.counts)
-                chars, words = distances(found, known)
-                yield *found.counts, failed, chars, words, not failed and chars <= MOST_CHARS and words <= MOST_WORDS
+                chars, words = distances(found, measures)
+                if name in known or name in UNKNOWN:
+                    usual = chars <= MOST_CHARS and words <= MOST_WORDS
+                else:
+                    usual = mostly_letters(found.chars)
+                yield *found.counts, failed, chars, words, bool(not failed and usual)
 
         return pd.DataFrame(rows(), columns=[*COUNTS, "base_failed", "char_distance", "word_distance", "kept"])
 
-    return docs.withColumn("quality", judge(text))
+    return docs.withColumn("quality", judge(F.col(text), F.col(lang).cast("string")))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

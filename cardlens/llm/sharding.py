@@ -16,6 +16,8 @@ from cardlens.llm.tables import read_documents, text_or_empty, written
 
 SHARDS = 8
 SEED = 42
+#: Partitions of the matrix. Their number decides the order, so it does not follow the cluster's settings.
+PARTS = 1024
 
 
 def communication_matrix(rows: list[int], columns: list[int], seed: int) -> np.ndarray:
@@ -51,7 +53,6 @@ def shuffled(df: DataFrame, shards: int = SHARDS, seed: int = SEED) -> DataFrame
     The order comes from hashes of whole rows and the seed, so reruns agree; equal rows are
     interchangeable. Columns of these two names are replaced.
     """
-    parts = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     df = df.drop("shard", "slot")
     content = [F.col(c) for c, kind in df.dtypes if "map<" not in kind]
 
@@ -59,7 +60,7 @@ def shuffled(df: DataFrame, shards: int = SHARDS, seed: int = SEED) -> DataFrame
         return F.xxhash64(F.lit(seed), F.lit(step), *content)
 
     keyed = (df.withColumn("_first", order(1)).withColumn("_second", order(2))
-             .withColumn("_part", F.pmod(F.xxhash64("_first"), F.lit(parts)).cast("int")))
+             .withColumn("_part", F.pmod(F.xxhash64("_first"), F.lit(PARTS)).cast("int")))
     sizes = dict(keyed.groupBy("_part").count().collect())
     total = sum(sizes.values())
     even = [total // shards + (k < total % shards) for k in range(shards)]
@@ -70,7 +71,7 @@ def shuffled(df: DataFrame, shards: int = SHARDS, seed: int = SEED) -> DataFrame
     place = F.row_number().over(Window.partitionBy("_part").orderBy("_first", "_second"))
     dealt = (keyed.withColumn("_place", place).join(F.broadcast(cuts), "_part")
              .withColumn("shard", F.size(F.filter("_cuts", lambda c: c < F.col("_place"))))
-             .withColumn("_range", F.shiftrightunsigned("_second", 40) % parts))
+             .withColumn("_range", F.shiftrightunsigned("_second", 40) % PARTS))
     # Each shard's new order is sorted range by range.
     counts = written(dealt.groupBy("shard", "_range").count(), "shard-ranges")
     before = Window.partitionBy("shard").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

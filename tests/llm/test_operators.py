@@ -108,6 +108,15 @@ def test_shards_are_even_and_repeatable(docs):
     assert key(rows) == key(sharding.shuffled(docs.repartition(5)).collect())
 
 
+def test_mix_and_shards_do_not_follow_the_partition_setting(spark, docs):
+    setting, found = spark.conf.get("spark.sql.shuffle.partitions"), []
+    for partitions in ("8", "13"):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        found.append([Counter(map(repr, out.collect())) for out in (source_mix.with_positions(docs), sharding.shuffled(docs))])
+    spark.conf.set("spark.sql.shuffle.partitions", setting)
+    assert found[0] == found[1]
+
+
 def test_communication_matrix_has_its_margins():
     matrix = sharding.communication_matrix([10, 0, 7, 3], [7, 7, 6], 1)
     assert matrix.sum(axis=1).tolist() == [10, 0, 7, 3] and matrix.sum(axis=0).tolist() == [7, 7, 6]
@@ -191,6 +200,17 @@ def test_labels_full_of_junk_approve_none(spark):
     assert all(r.quality.kept == (r.doc_id < 3) for r in quality.with_quality(table).collect())
 
 
+def test_languages_with_few_texts_are_not_judged_by_others(spark):
+    """Made-up texts: prose with English and with other common words, the latter as few and as many."""
+    draw = random.Random(9)
+    prose = lambda common: " ".join(draw.choice([*common.split(), "".join(draw.choices("abcdefgh", k=6))]) for _ in range(300))
+    english, other = "the of and to in is it that for on", "il di che e la per un sono mi ma"
+    for copies in (5, 60):
+        rows = [(prose(english), "en") for _ in range(60)] + [(prose(other), "it") for _ in range(copies)]
+        found = quality.with_quality(spark.createDataFrame(rows, "text string, lang string")).collect()
+        assert all(r.quality.kept != r.quality.base_failed for r in found)
+
+
 def test_toxicity_on_held_out_documents(spark):
     """The insults are made-up words."""
     draw = random.Random(1)
