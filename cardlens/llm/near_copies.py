@@ -5,21 +5,23 @@ powers of BASE, so a register of a union is the larger of its parts' registers,
 about as often as they overlap. Sets that agree in a whole band of registers are candidates: with 50 bands
 of 6, two sets with an overlap of 80% have no common band once in four million pairs.
 
-A candidate goes on if the likelihood of its registers peaks above a loose bound, and is a link if the sets
-themselves overlap enough. In a large group of copies all pairs are candidates. So each set is first
-compared with a few of its neighbours, and then only with those candidates that are not yet connected to it.
+In a large group of copies all pairs are candidates, so pairs are never listed. Each band leads its sets to
+one of them, the best connected; most bands of a group agree on a few leaders. A set stays with a leader if
+the likelihood of their registers peaks above a low bound. All sets of one leader are then compared in full,
+in tiles of bounded size, and only the components of their links leave the task.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, LongType, StructType
 
-from cardlens.llm.components import component_roots
+from cardlens.llm.components import component_roots, forest
 from cardlens.llm.segments import gram_hashes
 from cardlens.llm.tables import read_documents, written
 
@@ -27,10 +29,12 @@ from cardlens.llm.tables import read_documents, written
 LEAST = 80
 BANDS, WIDTH = 50, 6
 BASE = 1.11
-#: Candidates whose most likely overlap is below this are dropped: six deviations under LEAST.
-LIKELY = 0.65
-#: Neighbours that each set is compared with first.
-NEIGHBOURS = 3
+#: Sets stay with a leader if their most likely overlap is above this: far enough below LEAST for two copies
+#: on different sides of it.
+LIKELY = 0.4
+#: Shingles in a tile, about, with so many added for each set, and sets and shingles compared at once.
+TILE, EACH = 250_000, 100
+ROWS, COLUMNS = 512, 2048
 #: Shingles that all registers see at once.
 CHUNK = 1024
 
@@ -87,51 +91,57 @@ def likely(a: pd.Series, b: pd.Series, n_a: pd.Series, n_b: pd.Series) -> pd.Ser
     return pd.Series(peaks_above(LIKELY, *both, n_a.to_numpy(), n_b.to_numpy()))
 
 
-@F.pandas_udf(BooleanType())
-def overlap(a: pd.Series, b: pd.Series) -> pd.Series:
-    def close(x: str, y: str) -> bool:
-        x, y = shingles(x), shingles(y)
-        common = len(np.intersect1d(x, y, assume_unique=True))
-        return 100 * common >= LEAST * (len(x) + len(y) - common)
-
-    return pd.Series([close(x, y) for x, y in zip(a, b)], dtype=bool)
-
-
-def links(pairs: DataFrame, sets: DataFrame, sketched: DataFrame, text: Column) -> DataFrame:
-    """Those pairs (x, y) of keys whose sets overlap enough."""
-    def side(name: str) -> DataFrame:
-        return sets.select(F.col("key").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("registers").alias(f"r_{name}"))
-
-    close = F.least("n_x", "n_y") * 100 >= F.greatest("n_x", "n_y") * LEAST
-    found = written(pairs.join(side("x"), "x").join(side("y"), "y").where(close)
-                    .where(likely("r_x", "r_y", "n_x", "n_y")).select("x", "y"), "likely-copies")
-    wanted = found.select(F.explode(F.array("x", "y")).alias("key")).distinct()
-    # One text for each set: copies are reduced before they are sent.
-    texts = written(sketched.select("own.key", text.alias("text")).join(wanted, "key", "left_semi")
-                    .groupBy("key").agg(F.min("text").alias("text")), "likely-texts")
-    x, y = (texts.select(F.col("key").alias(name), F.col("text").alias(f"t_{name}")) for name in "xy")
-    return written(found.join(x, "x").join(y, "y").where(overlap("t_x", "t_y")).select("x", "y"), "copies")
+def linked(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Places of sets that overlap enough, as links that connect the same sets as all such pairs do."""
+    sizes = np.array([*map(len, sets)])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, shingle, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # A shingle of one set only is in no intersection.
+    place = np.cumsum(count > 1) - 1
+    shared = count[shingle] > 1
+    owner, shingle = owner[shared], place[shingle[shared]]
+    order = np.argsort(shingle, kind="stable")
+    owner, shingle = owner[order], shingle[order]
+    edges = np.searchsorted(shingle, np.arange(0, int((count > 1).sum()) + COLUMNS, COLUMNS))
+    common = np.zeros((len(sets), len(sets)), np.float32)  # exact for sets of up to 16 million
+    for k, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
+        has = np.zeros((len(sets), COLUMNS), np.float32)
+        has[owner[a:b], shingle[a:b] - k * COLUMNS] = 1
+        common += has @ has.T
+    found = []
+    for i in range(0, len(sets), ROWS):
+        both = common[i:i + ROWS].astype(np.int64)
+        x, y = np.nonzero((100 + LEAST) * both >= LEAST * (sizes[i:i + ROWS, None] + sizes[None, :]))
+        found.append(forest(x + i, y))
+    return forest(*map(np.concatenate, zip(*found)))
+
+
+def led(sets: DataFrame) -> DataFrame:
+    """leader and key: for each band that sets have in common, the one of them with the most such company."""
+    band = F.posexplode(F.array(*(F.substring("registers", 1 + k * WIDTH, WIDTH) for k in range(BANDS)))).alias("band", "part")
+    buckets = written(
+        sets.select("key", band).select("key", F.xxhash64("band", "part").alias("bucket"))
+        .withColumn("company", F.count("*").over(Window.partitionBy("bucket"))).where("company > 1"), "buckets")
+    known = buckets.groupBy("key").agg(F.sum("company").alias("all_company"))
+    best = Window.partitionBy("bucket").orderBy(F.desc("all_company"), "key")
+    return (buckets.select("bucket", "key").join(known, "key")
+            .select(F.first("key").over(best).alias("leader"), "key").distinct())
 
 
-def neighbours(buckets: DataFrame) -> DataFrame:
-    """Pairs of each set with those that stand before it in the most buckets."""
-    most = Window.partitionBy("x").orderBy(F.desc("bands"), "y")
-    return (buckets.where("before is not null").groupBy(F.col("key").alias("x"), F.col("before").alias("y"))
-            .agg(F.count("*").alias("bands")).withColumn("place", F.row_number().over(most))
-            .where(F.col("place") <= NEIGHBOURS).select("x", "y"))
+def links(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """x and y, which connect all keys whose sets overlap enough; members has leader, key and n_shingles."""
+    sizes = (members.groupBy("leader").agg(F.count("*").alias("n"), F.sum(F.col("n_shingles") + EACH).alias("weight"))
+             .where("n > 1").select("leader", F.ceil(F.col("weight") / TILE).alias("tiles")))
+    other = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other")
+    tiled = (members.join(sizes, "leader").select("leader", "key", F.pmod("key", "tiles").alias("own"), other)
+             .select("leader", "key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
 
+    def compare(rows: pa.Table) -> pa.Table:
+        keys = rows["key"].to_numpy()
+        x, y = linked([shingles(t) for t in rows["text"].to_pylist()])
+        return pa.table({"x": keys[x], "y": keys[y]})
 
-def unconnected(buckets: DataFrame, roots: DataFrame) -> DataFrame:
-    """All pairs of sets that share a bucket and are in different components."""
-    named = (buckets.select("bucket", "key").join(roots.withColumnRenamed("node", "key"), "key", "left")
-             .select("bucket", "key", F.coalesce("root", "key").alias("root")))
-    several = named.groupBy("bucket").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a < b").select("bucket")
-    named = written(named.join(several, "bucket"), "unconnected")
-    parts = named.select("bucket", "root").distinct()
-    meeting = (parts.withColumnRenamed("root", "a").join(parts.withColumnRenamed("root", "b"), "bucket").where("a < b"))
-    return (meeting.join(named.select("bucket", F.col("root").alias("a"), F.col("key").alias("x")), ["bucket", "a"])
-            .join(named.select("bucket", F.col("root").alias("b"), F.col("key").alias("y")), ["bucket", "b"])
-            .select("x", "y").distinct())
+    return tiled.join(texts, "key").groupBy("leader", "low", "high").applyInArrow(compare, "x long, y long")
 
 
 def with_near_copies(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -142,16 +152,15 @@ def with_near_copies(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     sketched = written(docs.select(F.struct(*docs.columns).alias("row"), sketch(text).alias("own")), "sketched")
     sets = written(sketched.where("own.n_shingles > 0").select("own.*").dropDuplicates(["key"]), "sketches")
-    band = F.posexplode(F.array(*(F.substring("registers", 1 + k * WIDTH, WIDTH) for k in range(BANDS)))).alias("band", "part")
-    order = Window.partitionBy("bucket").orderBy("key")
-    buckets = written(
-        sets.select("key", band).select("key", F.xxhash64("band", "part").alias("bucket"))
-        .withColumn("before", F.lag("key").over(order)).withColumn("after", F.lead("key").over(order))
-        .where("before is not null or after is not null").drop("after"), "buckets")
-    own_text = F.col("row").getField(text)
-    near = links(neighbours(buckets), sets, sketched, own_text)
-    far = links(unconnected(buckets, component_roots(near)), sets, sketched, own_text)
-    roots = component_roots(near.union(far))
+    members = led(sets)
+    for name in ("leader", "key"):
+        members = members.join(sets.select(F.col("key").alias(name), F.struct("n_shingles", "registers").alias(f"{name}_set")), name)
+    close = likely("leader_set.registers", "key_set.registers", "leader_set.n_shingles", "key_set.n_shingles")
+    members = written(members.where(close).select("leader", "key", "key_set.n_shingles"), "led-sets")
+    # One text for each set: copies are reduced before they are sent.
+    texts = (sketched.select("own.key", F.col("row").getField(text).alias("text"))
+             .join(members.select("key").distinct(), "key", "left_semi").groupBy("key").agg(F.min("text").alias("text")))
+    roots = component_roots(written(links(members, texts), "copies"))
     group = F.when(F.col("own.n_shingles") > 0, F.coalesce("root", "own.key"))
     return (sketched.join(roots, F.col("own.key") == F.col("node"), "left")
             .select(*(F.col("row").getField(c).alias(c) for c in docs.columns if c != "copies"),

@@ -6,7 +6,9 @@ import random
 import re
 
 import numpy as np
+import pytest
 
+from cardlens.llm import near_copies
 from cardlens.llm.near_copies import peaks_above, registers, with_near_copies
 
 
@@ -49,7 +51,9 @@ def invented():
     return texts + [None, "", " \n", "one", "One", "one two", "two one", "one two one two"] + texts[:3]
 
 
-def test_groups_are_those_of_all_pairs(spark):
+@pytest.mark.parametrize("tile", [near_copies.TILE, 3000])
+def test_groups_are_those_of_all_pairs(spark, monkeypatch, tile):
+    monkeypatch.setattr(near_copies, "TILE", tile)
     texts = invented()
     docs = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)], "doc_id int, text string, copies string, key int")
     rows = with_near_copies(docs.repartition(3)).collect()
