@@ -31,7 +31,9 @@ TOP = 2000
 COMPACTED = 80
 #: Bits of the bitmap of frequent pairs (8 MB), and grams that a task holds before it passes them on.
 MARKS = 1 << 26
-HELD = 300_000
+#: Pairs are counted by 40 bits of their hash, which shuffle smaller than all 64.
+PAIRS = np.uint64((1 << 40) - 1)
+HELD = 600_000
 
 _ENDS = bytes.maketrans(b".,;:!?\r\x0b\x0c", b"\n" * 9)
 _TOKEN = re.compile(rb"[^ \t\n]+|\n+")
@@ -52,7 +54,7 @@ def tokens(text: str | None, hashes: _Hashes) -> tuple[list[bytes], np.ndarray,
     found = _TOKEN.findall((text or "").encode().lower().translate(_ENDS))
     one = np.fromiter(map(hashes.__getitem__, found), np.uint64, len(found))
     pair = (one[:-1] ^ (one[1:] >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + one[1:]
-    return found, pair ^ (pair >> np.uint64(32)), (one[:-1] > 0) & (one[1:] > 0)
+    return found, (pair ^ (pair >> np.uint64(32))) & PAIRS, (one[:-1] > 0) & (one[1:] > 0)
 
 
 def pair_counts(docs: DataFrame, text: str) -> DataFrame:
