@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cardlens.llm.marks import has_mark, marked
 from cardlens.llm.tables import read_documents, written
 
 LONGEST = 4
@@ -29,10 +30,9 @@ LEAST = 30
 TOP = 2000
 #: A phrase goes if a longer one around it has this percentage of its occurrences.
 COMPACTED = 80
-#: Bits of the bitmap of frequent pairs (8 MB), and grams that a task holds before it passes them on.
-MARKS = 1 << 26
 #: Pairs are counted by 40 bits of their hash, which shuffle smaller than all 64.
 PAIRS = np.uint64((1 << 40) - 1)
+#: Grams that a task holds before it passes them on.
 HELD = 600_000
 
 _ENDS = bytes.maketrans(b".,;:!?\r\x0b\x0c", b"\n" * 9)
@@ -70,16 +70,6 @@ def pair_counts(docs: DataFrame, text: str) -> DataFrame:
     return docs.select(text).mapInArrow(count, "pair long, count long").groupBy("pair").agg(F.sum("count").alias("count"))
 
 
-def marked(pairs: DataFrame) -> np.ndarray:
-    """A bitmap, as 64-bit words, with the mark of each pair."""
-    mark = F.col("pair").bitwiseAND(MARKS - 1)
-    words = (pairs.groupBy(F.shiftright(mark, 6).alias("word"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, cast(pair & 63 as int))")).alias("bits")).toArrow())
-    bitmap = np.zeros(MARKS // 64, np.int64)
-    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return bitmap.view(np.uint64)
-
-
 def edges(docs: DataFrame, text: str, lang: str, frequent: np.ndarray) -> DataFrame:
     """lang, gram and count: for each place the gram that starts there, as long as its pairs are frequent."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
@@ -95,9 +85,8 @@ def edges(docs: DataFrame, text: str, lang: str, frequent: np.ndarray) -> DataFr
         for batch in batches:
             for name, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 words, pair, real = tokens(text, hashes)
-                mark = pair & np.uint64(MARKS - 1)
                 linked = np.zeros(len(words) + LONGEST, bool)
-                linked[:len(real)] = real & (shared.value[mark >> np.uint64(6)] >> (mark & np.uint64(63)) & np.uint64(1) > 0)
+                linked[:len(real)] = real & has_mark(shared.value, pair)
                 length = np.ones(len(words), np.int64)
                 chain = np.ones(len(words), bool)
                 for k in range(LONGEST - 1):
@@ -123,9 +112,13 @@ def part(phrase: str, words: Column) -> Column:
 
 
 def phrase_counts(edges: DataFrame, least: int = LEAST) -> DataFrame:
-    """lang, phrase, words and count of every phrase that occurs often enough, from the edges that start with it."""
+    """lang, phrase, words and count of every phrase that occurs often enough, from the edges that start with it.
+
+    A phrase of the greatest length has one edge, so rare ones are left out before the counts are added up.
+    """
     starts = F.explode(F.sequence(F.lit(1), F.size(F.split("gram", " "))))
     return (edges.select("lang", "gram", starts.alias("words"), "count")
+            .where((F.col("words") < LONGEST) | (F.col("count") >= least))
             .groupBy("lang", part("gram", F.col("words")).alias("phrase"), "words")
             .agg(F.sum("count").alias("count")).where(F.col("count") >= least))
 
@@ -163,7 +156,7 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", least:
     compared without regard to the case of A to Z and never join across a mark or line end. Null texts are
     empty; a null language is `und`; a language without frequent phrases has no rows.
     """
-    frequent = marked(pair_counts(docs, text).where(F.col("count") >= least))
+    frequent = marked(pair_counts(docs, text).where(F.col("count") >= least).select("pair"))
     graph = written(edges(docs, text, lang, frequent), "phrase-edges")
     phrases = written(phrase_counts(graph, least), "phrases")
     best = [F.desc("score"), F.desc("a"), F.asc("phrase")]

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, LongType, StructType
 
 from cardlens.llm.components import component_roots, forest
+from cardlens.llm.marks import has_mark, marked
 from cardlens.llm.segments import gram_hashes
 from cardlens.llm.tables import read_documents, written
 
@@ -157,8 +158,14 @@ def with_near_copies(docs: DataFrame, text: str = "text") -> DataFrame:
         members = members.join(sets.select(F.col("key").alias(name), F.struct("n_shingles", "registers").alias(f"{name}_set")), name)
     close = likely("leader_set.registers", "key_set.registers", "leader_set.n_shingles", "key_set.n_shingles")
     members = written(members.where(close).select("leader", "key", "key_set.n_shingles"), "led-sets")
-    # One text for each set: copies are reduced before they are sent.
-    texts = (sketched.select("own.key", F.col("row").getField(text).alias("text"))
+    bitmap = docs.sparkSession.sparkContext.broadcast(marked(members.select("key")))
+
+    @F.pandas_udf(BooleanType())
+    def wanted(keys: pd.Series) -> pd.Series:
+        return pd.Series(has_mark(bitmap.value, keys.to_numpy()))
+
+    # One text for each set: copies are reduced before they are sent, and most other texts stay where they are.
+    texts = (sketched.where(wanted("own.key")).select("own.key", F.col("row").getField(text).alias("text"))
              .join(members.select("key").distinct(), "key", "left_semi").groupBy("key").agg(F.min("text").alias("text")))
     roots = component_roots(written(links(members, texts), "copies"))
     group = F.when(F.col("own.n_shingles") > 0, F.coalesce("root", "own.key"))
