@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardlens.operators.catalog_merge import merge_records
+from cardlens.operators.catalog_diff import changed_fields
+from cardlens.operators.catalog_merge import keep_newest, merge_records, records_as_versions
 from cardlens.operators.joins import lookup_join
 from cardlens.operators.running import with_running
 from cardlens.operators.vocabulary import with_global_rank
@@ -154,6 +155,15 @@ def drop_merge(spark: SparkSession, folder: str) -> DataFrame:
     return merged_catalog(spark, folder)
 
 
+def catalog_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What merging the downloads changes: each printing added, and each field with its old and new value.
+
+    Only the newest record of each id is compared, so the catalog itself is not merged or written.
+    """
+    newest = keep_newest(records_as_versions(load_drops(spark, folder).records(spark)))
+    return changed_fields(read_cards(spark, folder), newest)
+
+
 def drop_replay(spark: SparkSession, folder: str) -> DataFrame:
     """The catalog's size, new, replaced and eur-priced ids after each download, in fetch order.
 
