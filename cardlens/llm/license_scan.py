@@ -1,8 +1,14 @@
 """License notices in documents: the runs of words that a text shares with known notices and license texts.
 
-Every shingle of five words of every template is looked up in an index; a shorter template is one shingle. A place where a text holds at
-least 80 percent of a template's shingles, in about their order and distance, is a notice. Templates are
-alike, such as those for two versions of a license: of several that fit one place, the best match counts.
+MinHash bands over overlapping windows of a text tell which templates it may hold. Each of those is then
+looked for in full: a place where the text holds at least 80 percent of the template's shingles of five words,
+in about their order and distance, is a notice. A template of up to five words is one shingle, which is its
+own MinHash. Templates are alike, such as those for two versions of a license: of several that fit one
+place, the best match counts.
+
+Some window holds a notice whole and is at most three times as long, so that at least a quarter of all their
+shingles are common to both. Each band, of one hash function, then meets with at least that chance, and all 20
+fail together for less than one notice in 300.
 """
 
 from __future__ import annotations
@@ -29,9 +35,17 @@ CONTAINED = 0.8
 SHIFT = 0.5
 #: Small letters, and white space instead of punctuation.
 FOLD = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256))
+#: Hash functions, each a band of its own.
+BANDS = 20
+#: A window is three blocks of so many shingles, for templates of up to two blocks.
+STEPS = (2, 4, 8, 16, 32)
 #: Slots of the table that rules out most of a text's shingles.
 SLOTS = 1 << 20
 
+_draw = np.random.default_rng(3)
+_FACTORS = _draw.integers(0, 1 << 31, (BANDS, 1), np.uint32) * np.uint32(2) + np.uint32(1)
+_SHIFTS = _draw.integers(0, 1 << 32, (BANDS, 1), np.uint32)
+
 
 def split(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(FOLD).split()
@@ -41,6 +55,13 @@ def word_hashes(words: Iterable[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64)
 
 
+def equal(values: np.ndarray, known: np.ndarray, names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each pair of equal values, the name of the first and the place of the other in `known`, which is sorted."""
+    first = np.searchsorted(known, values)
+    count = np.searchsorted(known, values, "right") - first
+    return np.repeat(names, count), np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+
+
 class Index(NamedTuple):
     """Where shingles of one size stand in templates, in the order of their hashes."""
 
@@ -52,10 +73,60 @@ class Index(NamedTuple):
     def find(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Place in grams, template and offset in it, for each pair of equal shingles."""
         near = np.flatnonzero(self.slots[grams & np.uint64(SLOTS - 1)])
-        first = np.searchsorted(self.hashes, grams[near])
-        count = np.searchsorted(self.hashes, grams[near], "right") - first
-        at = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
-        return np.repeat(near, count), self.template[at], self.offset[at]
+        near, at = equal(grams[near], self.hashes, near)
+        return near, self.template[at], self.offset[at]
+
+
+def windows(row: np.ndarray, place: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where blocks of `step` shingles begin, and whether the next one and the one after belong to the same text."""
+    starts = np.flatnonzero(place % step == 0)
+    own = np.pad(row[starts], (0, 2), constant_values=-1)
+    return starts, own[:-2] == own[1:-1], own[:-2] == own[2:]
+
+
+class Bands:
+    """Retrieves templates for texts by the MinHash of windows that are about as long as the template.
+
+    Long templates are cut into pieces of the greatest size; any of them retrieves the template.
+    """
+
+    def __init__(self, templates: dict[int, np.ndarray]):
+        pieces: dict[int, list[tuple[int, np.ndarray]]] = {}
+        for template, grams in templates.items():
+            for start in range(0, len(grams), 2 * STEPS[-1]):
+                piece = grams[start:start + 2 * STEPS[-1]]
+                pieces.setdefault(next(s for s in STEPS if 2 * s >= len(piece)), []).append((template, piece))
+        self.known = {}
+        for step, own in pieces.items():
+            template = np.array([t for t, _ in own])
+            for band, least in enumerate(np.array([permuted(p).min(axis=1) for _, p in own]).T):
+                order = np.argsort(least, kind="stable")
+                slots = np.zeros(1 << 16, bool)
+                slots[least & np.uint32(0xFFFF)] = True
+                self.known[step, band] = slots, least[order], template[order]
+        self.steps = sorted(pieces)
+
+    def retrieve(self, grams: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Text and template of each band in common; row is the text of each shingle, ascending."""
+        place = np.arange(len(row)) - np.searchsorted(row, row)
+        found = [(np.zeros(0, np.int64),) * 2]
+        blocks = {step: windows(row, place, step) for step in self.steps}
+        for band in range(BANDS):
+            hashed = permuted(grams, band)
+            for step, (starts, next_own, second_own) in blocks.items():
+                own = np.pad(np.minimum.reduceat(hashed, starts), (0, 2))
+                least = np.where(next_own, np.minimum(own[:-2], own[1:-1]), own[:-2])
+                least = np.where(second_own, np.minimum(least, own[2:]), least)
+                slots, known, template = self.known[step, band]
+                near = np.flatnonzero(slots[least & np.uint32(0xFFFF)])
+                near, at = equal(least[near], known, near)
+                found.append((row[starts[near]], template[at]))
+        return tuple(map(np.concatenate, zip(*found)))
+
+
+def permuted(grams: np.ndarray, band: int | slice = slice(None)) -> np.ndarray:
+    """The shingles' hashes by the hash function of a band, or of all."""
+    return (grams >> np.uint64(32)).astype(np.uint32) * _FACTORS[band] + _SHIFTS[band]
 
 
 class Place(NamedTuple):
@@ -73,25 +144,30 @@ class Scanner:
 
     def __init__(self, templates: Iterable[tuple[str, str]]):
         self.names, self.shingle, self.own = [], [], []
-        found: dict[int, list[tuple]] = {}
+        found: dict[tuple[int, bool], list[tuple]] = {}
+        long: dict[int, np.ndarray] = {}
         for name, words in dict.fromkeys((name, tuple(split(text))) for name, text in templates):
             size = min(SHINGLE, len(words))
             if not size:
                 continue
-            hashes, offset, count = np.unique(gram_hashes(word_hashes(words), size), return_index=True, return_counts=True)
+            grams = gram_hashes(word_hashes(words), size)
+            if len(grams) > 1:
+                long[len(self.names)] = grams
+            hashes, offset, count = np.unique(grams, return_index=True, return_counts=True)
             once = count == 1 if (count == 1).any() else count > 0  # a shingle that recurs tells no place
-            found.setdefault(size, []).append((hashes[once], np.full(once.sum(), len(self.names)), offset[once]))
+            found.setdefault((size, len(grams) > 1), []).append((hashes[once], np.full(once.sum(), len(self.names)), offset[once]))
             self.names.append(name)
             self.shingle.append(size)
             self.own.append(int(once.sum()))
         self.least = np.ceil(np.array(self.own) * CONTAINED - 1e-9).astype(np.int64)
+        self.bands = Bands(long)
         self.index = {}
-        for size, parts in found.items():
+        for kind, parts in found.items():
             hashes, template, offset = map(np.concatenate, zip(*parts))
             order = np.argsort(hashes, kind="stable")
             slots = np.zeros(SLOTS, bool)
             slots[hashes & np.uint64(SLOTS - 1)] = True
-            self.index[size] = Index(slots, hashes[order], template[order], offset[order])
+            self.index[kind] = Index(slots, hashes[order], template[order], offset[order])
 
     def places(self, template: int, at: np.ndarray, offset: np.ndarray) -> Iterator[Place]:
         """Places of one template in one text, from the places of its shingles."""
@@ -116,13 +192,24 @@ class Scanner:
         words = [split(t) for t in texts]
         hashes = word_hashes(chain.from_iterable(words))
         ends = np.cumsum([len(w) for w in words])
+        of_word = np.repeat(np.arange(len(words)), [len(w) for w in words])
         hits = []
-        for size, index in self.index.items():
-            if len(hashes) >= size:
-                at, template, offset = index.find(gram_hashes(hashes, size))
-                row = np.searchsorted(ends, at, "right")
-                inside = at + size <= ends[row]
-                hits.append([x[inside] for x in (row, template, at, offset)])
+        for (size, banded), index in self.index.items():
+            at = np.flatnonzero(of_word[:max(len(hashes) - size + 1, 0)] == of_word[size - 1:])
+            if not len(at):
+                continue
+            grams = gram_hashes(hashes, size)[at]
+            if banded:
+                row, template = self.bands.retrieve(grams, of_word[at])
+                pairs = np.unique(row * len(self.names) + template)
+                some = np.isin(of_word[at], row)
+                at, grams = at[some], grams[some]
+            near, template, offset = index.find(grams)
+            hit = of_word[at[near]], template, at[near], offset
+            if banded:
+                retrieved = np.isin(hit[0] * len(self.names) + template, pairs)
+                hit = tuple(x[retrieved] for x in hit)
+            hits.append(hit)
         if not hits:
             return
         row, template, at, offset = map(np.concatenate, zip(*hits))

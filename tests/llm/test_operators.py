@@ -161,6 +161,26 @@ def test_notices_shorter_than_a_shingle_are_found():
     assert [*license_scan.Scanner([("x", "all mine")]).scan(["all", "mine all", "all mine"])] == [(2, "x", 1.0, 0)]
 
 
+def test_bands_retrieve_damaged_notices():
+    """Every template with a fifth of its shingles gone, between other words; brute force counts the shared shingles."""
+    draw, known = random.Random(4), license_scan.license_templates()
+    scanner = license_scan.Scanner(known)
+    wanted = found = 0
+    for name, text in draw.sample(list(known), 300):
+        words = license_scan.split(text)
+        for at in range(12, len(words), 30):
+            words[at] = b"other"
+        own = {*zip(*(words[k:] for k in range(5)))}
+        whole = license_scan.split(text)
+        whole = {*zip(*(whole[k:] for k in range(5)))}
+        if len(own & whole) < 0.8 * len(whole):
+            continue
+        noise = [" ".join(f"w{draw.randrange(999)}" for _ in range(draw.randrange(90))) for _ in range(2)]
+        wanted += 1
+        found += any(True for _ in scanner.scan([f"{noise[0]} {b' '.join(words).decode()} {noise[1]}"]))
+    assert wanted > 200 and found >= 0.99 * wanted
+
+
 def test_each_notice_counts_once(spark):
     """Close together, far apart, and with words put into a license text."""
     notice, far = "Released under the MIT License.", " ".join(f"w{k}" for k in range(100))
