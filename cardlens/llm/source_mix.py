@@ -104,6 +104,22 @@ def mixed(docs: DataFrame, weights=named_weights, source: str = "source", text:
     return copies.orderBy("position").select(*(F.col(f"c{i}").alias(c) for i, c in enumerate(columns)))
 
 
+def training_order(placed: DataFrame) -> DataFrame:
+    """Each row of `placed` (see `with_positions`) with `places`: the mix's copies are sorted by position and numbered from 0.
+
+    `taken` and `positions` are those of the numbered copies.
+    """
+    keys = [c for c in placed.columns if c not in ("taken", "positions")]
+    rows = written(placed, "mix-positions").withColumn("_row", F.monotonically_increasing_id())
+    copies = rows.select("_row", *keys, F.explode_outer("positions").alias("_position"))
+    ordered = with_global_rank(copies, [F.col("_position").asc_nulls_last(), F.col("_row")], "_place")
+    place = F.when(F.col("_position").isNotNull(), F.col("_place"))
+    return (ordered.groupBy("_row", *keys)
+            .agg((F.count("_position") * F.col("size")).alias("taken"), F.sort_array(F.collect_list("_position")).alias("positions"),
+                 F.sort_array(F.collect_list(place)).alias("places")).drop("_row"))
+
+
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's size, its source's target, and the words that the mix takes from it."""
-    return with_positions(read_documents(spark, folder).select("doc_id", "source", "text")).drop("source", "text")
+    """Each document's size, its source's target, the words that the mix takes from it, and its places in training order."""
+    docs = read_documents(spark, folder).select("doc_id", "source", "text")
+    return training_order(with_positions(docs).drop("source", "text"))

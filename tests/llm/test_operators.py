@@ -99,6 +99,17 @@ def test_mix_keeps_to_targets(docs):
     assert source_mix.mixed(docs).schema == docs.schema
 
 
+def test_documents_know_their_places_in_the_mix(spark, docs, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    rows = source_mix.mixed_documents(spark, str(tmp_path)).collect()
+    assert len(rows) == len(invented())
+    assert all(r.taken == r.size * len(r.places) and len(r.positions) == len(r.places) for r in rows)
+    copies = sorted((place, position, r.doc_id) for r in rows for place, position in zip(r.places, r.positions))
+    assert [place for place, _, _ in copies] == [*range(len(copies))]
+    assert [position for _, position, _ in copies] == sorted(position for _, position, _ in copies)
+    assert Counter(key for _, _, key in copies) == Counter(r.doc_id for r in source_mix.mixed(docs.select("doc_id", "source", "text")).collect())
+
+
 def test_shards_are_even_and_repeatable(docs):
     rows = sharding.shuffled(docs).collect()
     sizes = Counter(r.shard for r in rows)
