@@ -14,7 +14,7 @@ state store, the jobs keep that state in RocksDB rather than in executor memory.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -38,8 +38,13 @@ class StreamPaths:
     checkpoint: str
 
 
-def classified_stream(lines: DataFrame) -> DataFrame:
-    """Deduplicate arriving lines on (drop_id, line_no) and classify them."""
+def classified_stream(lines: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """Deduplicate arriving lines on (drop_id, line_no) and classify them; `columns` (default: all) are kept.
+
+    With few columns, repeated lines go after the parse, so the shuffle carries no line text.
+    """
+    if columns:
+        return classify_lines(lines).select(*columns).dropDuplicates(["drop_id", "line_no"])
     return classify_lines(lines.dropDuplicates(["drop_id", "line_no"]))
 
 
@@ -103,9 +108,9 @@ def _accumulate(spark: SparkSession, root: str, batch_id: int, delta: DataFrame,
 
 def start_running_counts(lines: DataFrame, paths: StreamPaths,
                          per_batch: Callable[[SparkSession, DataFrame, int], None],
-                         available_now: bool = True) -> StreamingQuery:
-    """Feed each deduplicated, classified micro-batch to `per_batch(spark, batch, id)`."""
-    classified = classified_stream(lines)
+                         available_now: bool = True, columns: Sequence[str] = ()) -> StreamingQuery:
+    """Feed each deduplicated, classified micro-batch to `per_batch(spark, batch, id)`, with the `columns` it uses."""
+    classified = classified_stream(lines, columns)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         per_batch(batch.sparkSession, batch, batch_id)
@@ -115,6 +120,12 @@ def start_running_counts(lines: DataFrame, paths: StreamPaths,
     return _run(writer, available_now, lines.sparkSession)
 
 
+#: What `drop_counts_batch` reads of each line.
+COUNTED_COLUMNS = ("drop_id", "line_no", "fetched_at", "outcome", "id")
+#: A download's ids are written in one file for so many of its lines.
+LINES_PER_FILE = 1_000_000
+
+
 def drop_counts_batch(root: str) -> Callable[[SparkSession, DataFrame, int], None]:
     """Per download: lines, records, bad lines and distinct record ids, kept up to date.
 
@@ -125,13 +136,16 @@ def drop_counts_batch(root: str) -> Callable[[SparkSession, DataFrame, int], Non
     counts_root, pairs_root = f"{root}/counts", f"{root}/pairs"
 
     def per_batch(spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        pairs = batch.where(F.col("outcome") == RECORD).select("drop_id", "id").distinct()
+        batch = batch.select(*COUNTED_COLUMNS).persist()
+        pairs = (batch.where(F.col("outcome") == RECORD).groupBy("drop_id", "id")
+                 .agg(F.floor(F.min("line_no") / LINES_PER_FILE).alias("part")))
         earlier = versioned.all_versions(spark, pairs_root, before=batch_id)
         if earlier is not None:
             touched = pairs.select("drop_id").distinct()
             earlier = earlier.select("drop_id", "id").join(touched, "drop_id", "left_semi")
             pairs = pairs.join(earlier, ["drop_id", "id"], "left_anti")
+        # Else every task would write a file for each download.
+        pairs = pairs.repartition("drop_id", "part").drop("part")
         pairs.write.mode("overwrite").partitionBy("drop_id").parquet(versioned.version_path(pairs_root, batch_id))
         new_ids = spark.read.schema(pairs.schema).parquet(versioned.version_path(pairs_root, batch_id)).groupBy("drop_id").agg(
             F.count(F.lit(1)).alias("distinct_ids"))

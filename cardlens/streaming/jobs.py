@@ -103,7 +103,7 @@ def stream_drop_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running per-download counts of lines, records, bad lines and distinct ids."""
     paths = new_paths(spark, "stream-drop-counts")
     _await(drops.start_running_counts(stream_drop_lines(spark, folder), paths,
-                                      drops.drop_counts_batch(paths.output)))
+                                      drops.drop_counts_batch(paths.output), columns=drops.COUNTED_COLUMNS))
     return drop_counts_table(spark, paths)
 
 

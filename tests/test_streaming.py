@@ -84,6 +84,16 @@ def test_stream_drop_counts_equal_audit(spark, split_sf):
     assert got == want
 
 
+def test_running_counts_write_one_file_for_each_download(spark, tmp_path):
+    folder, paths = tables("sf0.01"), StreamPaths(f"{tmp_path}/output", f"{tmp_path}/checkpoint")
+    live.start_running_counts(stream_drop_lines(spark, folder), paths, live.drop_counts_batch(paths.output),
+                              columns=live.COUNTED_COLUMNS).awaitTermination()
+    found = {r.drop_id: r for r in jobs.drop_counts_table(spark, paths).collect()}
+    assert found == {r.drop_id: r for r in batch.drop_audit(spark, folder).where("lines > 0").select(*jobs.drop_counts_table(spark, paths).columns).collect()}
+    downloads = [*(tmp_path / "output" / "pairs").glob("batch=*/drop_id=*")]
+    assert downloads and all(len([*d.glob("*.parquet")]) == 1 for d in downloads)
+
+
 def test_stream_merge_equals_batch_merge(spark, split_sf):
     folder = tables("sf0.01")
     cards = spark.read.parquet(f"{folder}/cards.parquet")
