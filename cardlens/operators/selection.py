@@ -15,6 +15,9 @@ TRAINING_COLUMNS = (
     "edhrec_rank", "keywords", "type_line", "legalities", "rarity",
 )
 
+# Catalog columns that decide whether a row is eligible, and give its price and the training columns.
+TRAINING_SOURCES = (*(c for c in TRAINING_COLUMNS if c != "price"), "prices", "digital", "card_faces")
+
 # Columns the exploration of creature cards looks at.
 EXPLORATION_COLUMNS = (
     "id", "name", "lang", "mana_cost", "released_at", "color_identity", "layout", "keywords",

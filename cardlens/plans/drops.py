@@ -19,7 +19,7 @@ from cardlens.operators.joins import lookup_join
 from cardlens.operators.running import with_running
 from cardlens.operators.vocabulary import with_global_rank
 from cardlens.operators.profiling import missing_summary
-from cardlens.operators.selection import eligible, flatten_struct
+from cardlens.operators.selection import TRAINING_SOURCES, eligible, flatten_struct
 from cardlens.plans.model import train_price_model
 from cardlens.session import fresh_path
 from cardlens.sources.bulk_lines import (
@@ -220,9 +220,18 @@ def merged_price_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return missing_summary(flatten_struct(untouched.unionByName(newest), "prices"), PRICE_FIELDS)
 
 
+def merged_training_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The eligible cards of the merged catalog, written with only the columns that the price model uses."""
+    records = record_columns(spark, folder, *TRAINING_SOURCES)
+    rows = eligible(merge_records(read_cards(spark, folder), records, columns=TRAINING_SOURCES))
+    path = fresh_path(spark, "merged-training-rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def merged_price_model(spark: SparkSession, folder: str) -> DataFrame:
     """Retrain and evaluate the price model on the merged catalog."""
-    run = train_price_model(eligible(merged_catalog(spark, folder)))
+    run = train_price_model(merged_training_rows(spark, folder))
     metrics = spark.createDataFrame(run.metrics().collect(), run.metrics().schema)
     run.release()
     return metrics

@@ -129,3 +129,13 @@ def test_merged_catalog_model_beats_the_mean(spark):
     baseline = regression_metrics(merged.scored.withColumn("prediction", F.lit(mean))).first()["rmse"]
     row = merged.metrics().first()
     assert 0 <= row["rmse"] < baseline and row["r2"] <= 1
+
+
+def test_merged_training_rows_are_those_of_the_merged_catalog(spark):
+    from cardlens.operators.selection import TRAINING_SOURCES
+    from cardlens.plans.drops import merged_catalog, merged_training_rows
+
+    found, whole = merged_training_rows(spark, tables("sf0.001")), eligible(merged_catalog(spark, tables("sf0.001")))
+    assert "oracle_text" not in found.columns
+    rows = [sorted(map(repr, df.select(*TRAINING_SOURCES).collect())) for df in (found, whole)]
+    assert rows[0] and rows[0] == rows[1]
