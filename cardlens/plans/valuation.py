@@ -15,9 +15,9 @@ from cardlens.operators.model_selection import with_fold
 from cardlens.operators.price_ranges import with_ranges
 from cardlens.operators.regression import ForestSettings, fit_price_model
 from cardlens.operators.sampling import with_split
-from cardlens.operators.selection import TRAINING_COLUMNS, eligible, unpriced_eligible, with_price
+from cardlens.operators.selection import TRAINING_COLUMNS, TRAINING_SOURCES, eligible, unpriced_eligible, with_price
 from cardlens.operators.vocabulary import with_global_rank
-from cardlens.plans.drops import load_drops
+from cardlens.plans.drops import record_columns
 from cardlens.plans.model import fit_and_save_scorer, spread
 from cardlens.session import fresh_path
 from cardlens.sources.tables import read_cards
@@ -112,7 +112,7 @@ def model_drift(spark: SparkSession, folder: str) -> DataFrame:
     path = fresh_path(spark, "price-scorer")
     fit_and_save_scorer(spark, cards, path)
     mean_price = priced_rows(cards).agg(F.avg("price")).first()[0]
-    records = priced_rows(load_drops(spark, folder).records(spark), "drop_id", "fetched_at")
+    records = priced_rows(record_columns(spark, folder, *TRAINING_SOURCES), "drop_id", "fetched_at")
     scored = PipelineModel.load(path).transform(records).select("id", "drop_id", "fetched_at", "price", "prediction")
     known = cards.select("id", F.lit(True).alias("known")).distinct()
     return drift(scored.join(known, "id", "left").na.fill(False, ["known"]), mean_price)
