@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SLOTS = 1 << 24
+#: Counts leave a task in parts of so many slots, which keeps its memory small.
+SLOTS_AT_ONCE = 1 << 18
 #: A term of the lexicon is in this many documents at least, and in this share of them at most.
 LEAST_DOCUMENTS, MOST_SHARE = 3, 0.1
 #: Level k has parts that each hold one in 2 ** k terms; no two parts of a level share any.
@@ -39,18 +41,18 @@ def terms(text: str | None) -> np.ndarray:
 def learn_lexicon(docs: DataFrame, text: str = "text") -> bytes:
     """The bitmap of the lexicon's slots, from the document frequencies in all of docs."""
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, rows = np.zeros(SLOTS, np.int32), 0
+        total = np.zeros(SLOTS, np.int32)
         for batch in batches:
-            rows += len(batch)
             for own in batch[text].to_pylist():
                 total[np.unique(terms(own) % SLOTS)] += 1
-        found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.append(found, -1), pa.int32()), pa.array(np.append(total[found], rows), pa.int64())], ["slot", "n"])
+        for start in range(0, SLOTS, SLOTS_AT_ONCE):
+            part = total[start:start + SLOTS_AT_ONCE]
+            found = np.flatnonzero(part)
+            yield pa.RecordBatch.from_arrays([pa.array(found + start, pa.int32()), pa.array(part[found], pa.int64())], ["slot", "n"])
 
     frequency = docs.select(text).mapInArrow(counts, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n"))
     rows = docs.count()
-    kept = frequency.where((F.col("slot") >= 0) & (F.col("n") >= LEAST_DOCUMENTS) & (F.col("n") <= max(LEAST_DOCUMENTS, MOST_SHARE * rows)))
+    kept = frequency.where((F.col("n") >= LEAST_DOCUMENTS) & (F.col("n") <= max(LEAST_DOCUMENTS, MOST_SHARE * rows)))
     position = F.col("slot").cast("long") + 1  # Spark's bitmaps count from 1
     blocks = kept.groupBy(F.bitmap_bucket_number(position).alias("block")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(position)).alias("bits"))

@@ -10,12 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlens.llm import byte_bpe, simhash_dedup, source_mix, suffix_dedup, toxicity
-from cardlens.llm.tables import read_documents, written
-
-
-def short_batches(spark: SparkSession) -> None:
-    """Send Python workers 1,000 documents at a time: with all their columns, 10,000 fill an executor."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+from cardlens.llm.tables import read_documents, short_batches, written
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
