@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +27,12 @@ from pyspark.sql import functions as F
 PART = 1 << 18
 #: Bytes of segment text gathered before a task packs them.
 PACKET_BYTES = 20_000_000
+#: Compressed bytes of a bucket that are compared at a time, except where one anchor has more.
+PART_BYTES = 16_000_000
+#: Segments whose windows are looked at together.
+ROWS_AT_ONCE = 4096
+#: Runs that leave a task in one batch.
+RUNS_AT_ONCE = 50_000
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -143,10 +150,16 @@ def compare(
     shared(segments) marks, for each segment of a bucket, the windows to remove. With keep_first, the
     document of lowest rank keeps a window that others share; else every copy goes.
     """
-    def work(rows: list[bytes]) -> Iterator[tuple]:
+    def parts(packets: list[bytes]) -> Iterator[list[tuple]]:
+        """The bucket's segments in parts that fit in memory; equal anchors stay together."""
         expand = zstandard.ZstdDecompressor().decompress
-        anchor, key, rank, start, windows, lead, copies, text, settled = (
-            [x for part in column for x in part] for column in zip(*(pickle.loads(expand(r)) for r in rows)))
+        count = 1 + sum(map(len, packets)) // PART_BYTES
+        for part in range(count):
+            rows = (row for packet in packets for row in zip(*pickle.loads(expand(packet))))
+            yield [row for row in rows if row[0] // buckets % count == part]
+
+    def work(rows: list[tuple]) -> Iterator[tuple]:
+        anchor, key, rank, start, windows, lead, copies, text, settled = zip(*rows)
         for own, first, n in zip(settled, rank, windows):
             yield from ((k, at, n) for k, r, at in own if r > first or not keep_first)
         hashes = np.array(anchor, np.uint64)
@@ -159,29 +172,32 @@ def compare(
             hashes[own], [key[i] for i in take], np.array([rank[i] for i in take], np.int64),
             np.array(start, np.int64)[own], np.array(windows, np.int64)[own],
             np.array(lead, np.int64)[own], np.array(copies, np.int64)[own], [text[i] for i in take]))
-        edges = np.diff(np.pad(marks.astype(np.int8), ((0, 0), (1, 1))), axis=1)
-        (row, begin), (_, end) = np.nonzero(edges == 1), np.nonzero(edges == -1)
-        for i, a, b in zip(row.tolist(), begin.tolist(), end.tolist()):
-            i = take[i]
-            yield key[i], start[i] + a, b - a
-            yield from ((k, at + a, b - a) for k, r, at in settled[i] if r == rank[i] and keep_first)
+        for base in range(0, len(marks), ROWS_AT_ONCE):
+            edges = np.diff(np.pad(marks[base:base + ROWS_AT_ONCE].astype(np.int8), ((0, 0), (1, 1))), axis=1)
+            (row, begin), (_, end) = np.nonzero(edges == 1), np.nonzero(edges == -1)
+            for i, a, b in zip((row + base).tolist(), begin.tolist(), end.tolist()):
+                i = take[i]
+                yield key[i], start[i] + a, b - a
+                yield from ((k, at + a, b - a) for k, r, at in settled[i] if r == rank[i] and keep_first)
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def out(rows: list[bytes]) -> pa.RecordBatch:
-            found = list(zip(*work(rows))) or [[], [], []]
-            return pa.RecordBatch.from_arrays(
-                [pa.array(x, t) for x, t in zip(found, (pa.binary(), pa.int64(), pa.int32()))], ["key", "start", "windows"])
+        def out(packets: list[bytes]) -> Iterator[pa.RecordBatch]:
+            for rows in filter(None, parts(packets)):
+                found = work(rows)
+                while some := [*islice(found, RUNS_AT_ONCE)]:
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(x, t) for x, t in zip(zip(*some), (pa.binary(), pa.int64(), pa.int32()))], ["key", "start", "windows"])
 
         now, rows = None, []
         for batch in batches:
             for bucket, packet in zip(batch["bucket"].to_pylist(), batch["packet"].to_pylist()):
                 if bucket != now and rows:
-                    yield out(rows)
+                    yield from out(rows)
                     rows = []
                 now = bucket
                 rows.append(packet)
         if rows:
-            yield out(rows)
+            yield from out(rows)
 
     return (packets.repartition(buckets, "bucket").sortWithinPartitions("bucket")
             .mapInArrow(runs, "key binary, start long, windows int"))

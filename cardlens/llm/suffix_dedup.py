@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlens.llm.segments import Segments, by_document, compare, covered, pack
+from cardlens.llm.segments import ROWS_AT_ONCE, Segments, by_document, compare, covered, pack
 from cardlens.llm.tables import read_documents, text_or_empty
 
 #: Bytes of the shortest string that counts as repeated.
@@ -82,8 +82,12 @@ def repeated_windows(segments: Segments, length: int = LENGTH, gram: int = GRAM)
         del columns
     # Windows count from a segment's first symbol, and copies settled earlier make all of them repeated.
     places = np.arange(width)
-    marks = np.take_along_axis(found, np.minimum(places + (width - 1 - segments.lead)[:, None], width - 1), axis=1)
-    return (marks | (segments.copies > 1)[:, None]) & (places < segments.windows[:, None])
+    for base in range(0, n, ROWS_AT_ONCE):  # places in whole would take 16 bytes a window
+        rows = slice(base, base + ROWS_AT_ONCE)
+        at = np.minimum(places + (width - 1 - segments.lead[rows])[:, None], width - 1)
+        marks = np.take_along_axis(found[rows], at, axis=1) | (segments.copies[rows] > 1)[:, None]
+        found[rows] = marks & (places < segments.windows[rows, None])
+    return found
 
 
 def with_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH) -> DataFrame:

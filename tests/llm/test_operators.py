@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pytest
 import tiktoken
 import xxhash
+from pyspark.sql import functions as F
 
 from cardlens.llm import (
-    byte_bpe, license_scan, passage_dedup, quality, sharding, simhash_dedup, source_mix, suffix_dedup, toxicity,
+    byte_bpe, license_scan, passage_dedup, quality, segments, sharding, simhash_dedup, source_mix, suffix_dedup, toxicity,
 )
 from cardlens.llm.lexicon_fingerprints import fingerprints, learn_lexicon, likeness
 
@@ -58,6 +61,26 @@ def test_repeated_strings_go(docs):
     assert suffix_dedup.remove_repeats(docs).schema == docs.schema
 
 
+def test_large_buckets_are_compared_in_parts(docs, monkeypatch):
+    found = [sorted(map(repr, suffix_dedup.with_repeats(docs).select("doc_id", "text", F.sort_array("runs")).collect()))]
+    monkeypatch.setattr(segments, "PART_BYTES", 500)
+    found.append(sorted(map(repr, suffix_dedup.with_repeats(docs).select("doc_id", "text", F.sort_array("runs")).collect())))
+    assert found[0] == found[1]
+
+
+def test_repeated_windows_take_little_memory():
+    n, width = 60_000, suffix_dedup.LENGTH - suffix_dedup.GRAM + 1
+    texts = [b"%0200d" % k for k in range(n // 2)] * 2
+    ones = np.ones(n, np.int64)
+    rows = segments.Segments(ones, texts, 0 * ones, 0 * ones, ones, 0 * ones, ones, texts)
+    tracemalloc.start()
+    marks = suffix_dedup.repeated_windows(rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert marks.sum() == n and marks[:, 0].all()
+    assert peak < 4 * n * width
+
+
 def test_later_passages_go(docs):
     last = passage_dedup.LAST
     first: dict = {}
