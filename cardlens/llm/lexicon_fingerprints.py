@@ -11,16 +11,19 @@ Terms are known by a slot of a fixed table, so the lexicon is a bitmap of 2 MB f
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SLOTS = 1 << 24
-#: Counts leave a task in parts of so many slots, which keeps its memory small.
+#: Counts leave a task in blocks of so many slots, which keeps its memory small.
 SLOTS_AT_ONCE = 1 << 18
 #: A term of the lexicon is in this many documents at least, and in this share of them at most.
 LEAST_DOCUMENTS, MOST_SHARE = 3, 0.1
@@ -38,27 +41,42 @@ def terms(text: str | None) -> np.ndarray:
     return np.array([*map(xxhash.xxh3_64_intdigest, {*(text or "").lower().encode().split()})], np.uint64)
 
 
+def slot_counts(texts: Iterator[list[str | None]]) -> Iterator[tuple[int, bytes]]:
+    """In how many texts each slot's terms are: blocks of compressed 32-bit counts, most of them 0 or 1."""
+    total = np.zeros(SLOTS, np.int32)
+    for part in texts:
+        for own in part:
+            total[np.unique(terms(own) % SLOTS)] += 1
+    compress = zstandard.ZstdCompressor().compress
+    for block, counts in enumerate(total.reshape(-1, SLOTS_AT_ONCE)):
+        if counts.any():
+            yield block, compress(counts.tobytes())
+
+
 def learn_lexicon(docs: DataFrame, text: str = "text") -> bytes:
     """The bitmap of the lexicon's slots, from the document frequencies in all of docs."""
-    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SLOTS, np.int32)
-        for batch in batches:
-            for own in batch[text].to_pylist():
-                total[np.unique(terms(own) % SLOTS)] += 1
-        for start in range(0, SLOTS, SLOTS_AT_ONCE):
-            part = total[start:start + SLOTS_AT_ONCE]
-            found = np.flatnonzero(part)
-            yield pa.RecordBatch.from_arrays([pa.array(found + start, pa.int32()), pa.array(part[found], pa.int64())], ["slot", "n"])
-
-    frequency = docs.select(text).mapInArrow(counts, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n"))
-    rows = docs.count()
-    kept = frequency.where((F.col("n") >= LEAST_DOCUMENTS) & (F.col("n") <= max(LEAST_DOCUMENTS, MOST_SHARE * rows)))
-    position = F.col("slot").cast("long") + 1  # Spark's bitmaps count from 1
-    blocks = kept.groupBy(F.bitmap_bucket_number(position).alias("block")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(position)).alias("bits"))
+    most = max(LEAST_DOCUMENTS, MOST_SHARE * docs.count())
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, counts in slot_counts(batch[text].to_pylist() for batch in batches):
+            yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([counts], pa.binary())], ["block", "counts"])
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        expand = zstandard.ZstdDecompressor().decompress
+        rows = ((block.as_py(), counts.as_py()) for batch in batches for block, counts in zip(*batch.columns))
+        for block, own in groupby(rows, key=itemgetter(0)):
+            total = np.zeros(SLOTS_AT_ONCE, np.int64)
+            for _, counts in own:
+                total += np.frombuffer(expand(counts), np.int32)
+            bits = np.packbits((total >= LEAST_DOCUMENTS) & (total <= most), bitorder="little").tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([bits], pa.binary())], ["block", "bits"])
+
+    counted = docs.select(text).mapInArrow(count, "block int, counts binary")
+    blocks = (counted.repartition(SLOTS // SLOTS_AT_ONCE, "block").sortWithinPartitions("block")
+              .mapInArrow(select, "block int, bits binary"))
     bitmap = bytearray(SLOTS // 8)
     for block, bits in blocks.collect():
-        at = (block - 1) * len(bits)
+        at = block * len(bits)
         bitmap[at:at + len(bits)] = bits
     return bytes(bitmap)
 

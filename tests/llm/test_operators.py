@@ -11,12 +11,13 @@ import numpy as np
 import pytest
 import tiktoken
 import xxhash
+import zstandard
 from pyspark.sql import functions as F
 
 from cardlens.llm import (
     byte_bpe, license_scan, passage_dedup, quality, segments, sharding, simhash_dedup, source_mix, suffix_dedup, toxicity,
 )
-from cardlens.llm.lexicon_fingerprints import fingerprints, learn_lexicon, likeness
+from cardlens.llm.lexicon_fingerprints import fingerprints, learn_lexicon, likeness, slot_counts
 
 SCHEMA = "doc_id long, text string, source string, lang string, slot int"
 
@@ -163,6 +164,14 @@ def test_fingerprints_tell_copies_from_other_texts(docs):
     assert len({(r.text, r.f) for r in rows}) == len({r.text for r in rows})
 
 
+def test_term_counts_leave_a_task_in_few_bytes():
+    texts = [" ".join(f"w{k}" for k in range(start, start + 100)) for start in range(0, 200_000, 100)]
+    blocks = [*slot_counts([texts, [None]])]
+    assert sum(len(counts) for _, counts in blocks) < 4 * 200_000
+    counts = np.concatenate([np.frombuffer(zstandard.decompress(own), np.int32) for _, own in blocks])
+    assert 199_000 * 0.99 < counts.sum() <= 200_000
+
+
 def test_notices_are_found_anywhere(spark):
     text = " ".join(f"w{k}" for k in range(200))
     rows = [(k, f"{' '.join(text.split()[:k])} {notice} {text}") for k, notice in enumerate(license_scan.TEMPLATES.values())]
