@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cardlens.operators.features import CatalogFeatures, CatalogFeaturesModel
 from cardlens.operators.sampling import sample_by_hash
+from cardlens.operators.sparse_forest import SparseForest
 from cardlens.settings import (
     FOREST_DEPTH, FOREST_SEED, FOREST_TREES, RESIDUAL_SAMPLE_SALT, RESIDUAL_SAMPLE_SIZE,
 )
@@ -30,12 +31,17 @@ class ForestSettings:
     num_trees: int = FOREST_TREES
     max_depth: int = FOREST_DEPTH
     seed: int = FOREST_SEED
+    #: Fit the trees by what is set in a row, not by all its features: for wide vectors and many forests.
+    sparse: bool = False
 
 
-def forest(settings: ForestSettings = ForestSettings(), label: str = "price") -> RandomForestRegressor:
+def forest(settings: ForestSettings = ForestSettings(), label: str = "price") -> RandomForestRegressor | SparseForest:
     """The regressor.  Caching node ids only changes how deep levels are computed (each
     level reads a cached node-id column instead of walking every tree again), not
     the trees that grow."""
+    if settings.sparse:
+        return SparseForest(labelCol=label, featuresCol="features", predictionCol="prediction",
+                            numTrees=settings.num_trees, maxDepth=settings.max_depth, seed=settings.seed)
     return RandomForestRegressor(labelCol=label, featuresCol="features", predictionCol="prediction",
                                  numTrees=settings.num_trees, maxDepth=settings.max_depth, seed=settings.seed,
                                  cacheNodeIds=True)

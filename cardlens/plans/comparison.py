@@ -25,7 +25,7 @@ from cardlens.settings import FOREST_SEED, MIN_SUPPORT
 from cardlens.sources.tables import read_cards
 
 #: Fewer trees and lesser depth first, so that they win ties.
-CANDIDATES = [ForestSettings(num_trees=trees, max_depth=depth) for trees in (20, 100) for depth in (5, 10, 15)]
+CANDIDATES = [ForestSettings(num_trees=trees, max_depth=depth, sparse=True) for trees in (20, 100) for depth in (5, 10, 15)]
 
 
 def priced_vectors(cards: DataFrame, *more: str) -> tuple[DataFrame, CatalogFeaturesModel]:
