@@ -31,6 +31,7 @@ from dataclasses import dataclass
 
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasOutputCol
@@ -309,6 +310,12 @@ class CatalogFeaturesModel(Model, HasOutputCol, DefaultParamsWritable, DefaultPa
         return len(self.named_features())
 
     # -- scoring -----------------------------------------------------------
+    def _plain_features(self) -> tuple[list[Column], list[Column]]:
+        """The features before and after those of the two vocabularies."""
+        fixed = [e.cast("double") for _, family, _, e in self.named_features()
+                 if family not in ("keyword", "type", "legality")]
+        return fixed, [e.cast("double") for _, e in legality_features(self.getOrDefault(self.formats))]
+
     def with_feature_array(self, dataset: DataFrame, name: str = "feature_values") -> DataFrame:
         """Add the features as an array<double> column, in slot order.
 
@@ -317,9 +324,7 @@ class CatalogFeaturesModel(Model, HasOutputCol, DefaultParamsWritable, DefaultPa
         however large K is.
         """
         g = self.getOrDefault
-        fixed = [e.cast("double") for _, family, _, e in self.named_features()
-                 if family not in ("keyword", "type", "legality")]
-        legal = [e.cast("double") for _, e in legality_features(g(self.formats))]
+        fixed, legal = self._plain_features()
         parts = [F.array(*fixed),
                  vocabulary_flag_array(F.col("keywords"), g(self.keywords)),
                  vocabulary_flag_array(F.col("__tokens"), g(self.typeTokens)),
@@ -328,7 +333,22 @@ class CatalogFeaturesModel(Model, HasOutputCol, DefaultParamsWritable, DefaultPa
         return tokenised.withColumn(name, F.concat(*parts)).drop("__tokens")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        out = self.getOutputCol()
-        return (self.with_feature_array(dataset, "__values")
-                    .withColumn(out, array_to_vector(F.col("__values")))
-                    .drop("__values"))
+        """Words are looked up, and vectors may be sparse, so that a row's cost doesn't grow with the vocabularies."""
+        g = self.getOrDefault
+        fixed, legal = self._plain_features()
+        rows, parts = dataset, []
+        for name, values in (("__fixed", fixed), ("__keyword", g(self.keywords)), ("__type", g(self.typeTokens)),
+                             ("__legal", legal)):
+            if not values:
+                continue
+            parts.append(name)
+            if name in ("__fixed", "__legal"):
+                rows = VectorSizeHint(inputCol=name, size=len(values), handleInvalid="optimistic").transform(
+                    rows.withColumn(name, array_to_vector(F.array(*values))))
+            else:
+                words = F.col("keywords") if name == "__keyword" else letter_tokens("type_line")
+                rows = rows.withColumn("__words", F.coalesce(words, F.array().cast("array<string>")))
+                flags = CountVectorizerModel.from_vocabulary(values, inputCol="__words", outputCol=name).setBinary(True)
+                rows = flags.transform(rows).drop("__words")
+        joined = VectorAssembler(inputCols=parts, outputCol="__all").transform(rows)
+        return joined.withColumn(self.getOutputCol(), F.col("__all")).drop("__all", *parts)

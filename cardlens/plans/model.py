@@ -161,7 +161,7 @@ def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 def price_model_min_count(spark: SparkSession, folder: str) -> DataFrame:
     """The price model with a flag for every keyword and type word that is frequent enough to learn from."""
     frequent = CatalogFeatures(keywordMinCount=MIN_SUPPORT, typeTokenMinCount=MIN_SUPPORT)
-    run = train_price_model(eligible(read_cards(spark, folder)), features=frequent)
+    run = train_price_model(eligible(read_cards(spark, folder)), settings=ForestSettings(sparse=True), features=frequent)
     stage = feature_stage(run.model)
     sizes = [len(stage.getOrDefault(p)) for p in (stage.keywords, stage.typeTokens)] + [stage.width()]
     found = run.metrics().first()

@@ -54,6 +54,18 @@ def test_features_model_saves_and_loads(spark, cards):
     assert a == b
 
 
+def test_vectors_of_wide_vocabularies_are_sparse(spark, cards):
+    rows = feature_jobs.eligible_priced(spark, tables("sf0.01"))
+    model = CatalogFeatures(keywordMinCount=1, typeTokenMinCount=1).fit(rows)
+    # A made-up card without keywords.
+    some = rows.orderBy("id").limit(50).unionByName(rows.limit(1).withColumn("keywords", F.lit(None).cast("array<string>")))
+    found = model.transform(model.with_feature_array(some)).select("features", "feature_values").collect()
+    assert len(found) == 51
+    for vector, values in found:
+        assert vector.toArray().tolist() == values
+        assert len(vector.indices) == sum(v != 0 for v in values) < model.width() / 3
+
+
 def test_unseen_values_are_scored(spark, cards):
     rows = feature_jobs.eligible_priced(spark, tables("sf0.01"))
     model = CatalogFeatures(keywordTopK=5, typeTokenTopK=5).fit(rows)
