@@ -94,7 +94,7 @@ def rules_text_model(spark: SparkSession, folder: str) -> DataFrame:
     rows = []
     for name, own, width in (("card", vectors, stage.width()),
                              ("card_and_text", with_text_flags(vectors, words), stage.width() + len(words))):
-        (_, rmse, r2) = held_out_errors({name: forest()}, *split(own))[1]
+        (_, rmse, r2) = held_out_errors({name: forest(ForestSettings(sparse=True))}, *split(own))[1]
         rows.append((name, *sizes, width, rmse, r2))
     vectors.unpersist()
     return spark.createDataFrame(
