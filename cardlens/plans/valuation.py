@@ -89,7 +89,7 @@ def unseen_estimates(priced: DataFrame, settings: ForestSettings = ForestSetting
 
 def mispriced_cards(spark: SparkSession, folder: str) -> DataFrame:
     """Every priced card, those first that cost least compared with the estimate of a model that never saw them."""
-    found = unseen_estimates(priced_rows(read_cards(spark, folder), "oracle_id"))
+    found = unseen_estimates(priced_rows(read_cards(spark, folder), "oracle_id"), ForestSettings(sparse=True))
     found = found.withColumn("difference", F.col("price") - F.col("estimate"))
     return with_global_rank(found, [F.col("difference").asc_nulls_last(), F.col("id")])
 

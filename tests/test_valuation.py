@@ -74,6 +74,11 @@ def test_no_printing_teaches_its_own_estimate(priced):
             assert r.estimate == found[r.id].estimate
 
 
+def test_no_printing_teaches_a_sparse_forest(priced, monkeypatch):
+    monkeypatch.setitem(globals(), "SMALL", ForestSettings(num_trees=3, max_depth=3, sparse=True))
+    test_no_printing_teaches_its_own_estimate(priced)
+
+
 def test_no_estimate_without_other_cards(priced):
     found = unseen_estimates(priced.limit(1), SMALL).collect()
     assert [r.estimate for r in found] == [None]
